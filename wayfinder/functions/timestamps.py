@@ -39,14 +39,6 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
-
-
 def is_missing_text(c: Column | str) -> Column:
     """True when the value is null, empty or ``N/A`` after trimming."""
     t = F.trim(_as_column(c))
@@ -54,25 +46,22 @@ def is_missing_text(c: Column | str) -> Column:
 
 
 def local_timestamp(c: Column | str) -> Column:
-    """Parse a text time into a wall-clock ``timestamp_ntz``; null when missing or invalid."""
+    """Parse a text time into a wall-clock ``timestamp_ntz``; null when missing or invalid.
+
+    The text is first checked against the accepted shapes; an ISO text is
+    then cast to ``timestamp_ntz`` (which keeps the written time and ignores
+    an offset), and a ``MM/DD/YYYY`` text is assembled from its fixed
+    positions.  Impossible dates give null.
+    """
     t = F.trim(_as_column(c))
-    iso_seconds = _int_or_zero(_group(t, ISO_PATTERN, 6)).cast("decimal(8,6)") + F.when(
-        _group(t, ISO_PATTERN, 7) == "", F.lit(0)
-    ).otherwise(F.concat(F.lit("0"), _group(t, ISO_PATTERN, 7)).cast("decimal(8,6)"))
-    iso = F.try_make_timestamp_ntz(
-        _group(t, ISO_PATTERN, 1).cast("int"),
-        _group(t, ISO_PATTERN, 2).cast("int"),
-        _group(t, ISO_PATTERN, 3).cast("int"),
-        _int_or_zero(_group(t, ISO_PATTERN, 4)),
-        _int_or_zero(_group(t, ISO_PATTERN, 5)),
-        iso_seconds,
-    )
+    iso = t.try_cast("timestamp_ntz")
+    long_us = F.length(t) > 10
     us = F.try_make_timestamp_ntz(
-        _group(t, US_PATTERN, 3).cast("int"),
-        _group(t, US_PATTERN, 1).cast("int"),
-        _group(t, US_PATTERN, 2).cast("int"),
-        _int_or_zero(_group(t, US_PATTERN, 4)),
-        _int_or_zero(_group(t, US_PATTERN, 5)),
+        F.substring(t, 7, 4).cast("int"),
+        F.substring(t, 1, 2).cast("int"),
+        F.substring(t, 4, 2).cast("int"),
+        F.when(long_us, F.substring(t, 12, 2).cast("int")).otherwise(F.lit(0)),
+        F.when(long_us, F.substring(t, 15, 2).cast("int")).otherwise(F.lit(0)),
         F.lit(0).cast("decimal(8,6)"),
     )
     return (
@@ -88,9 +77,9 @@ def failed_parse(c: Column | str) -> Column:
 
 
 def has_offset(c: Column | str) -> Column:
-    """True when the trimmed text ends in a ``+HH:MM`` or ``-HH:MM`` offset after a time."""
+    """True when the trimmed text is an ISO time ending in a ``+HH:MM`` or ``-HH:MM`` offset."""
     t = F.trim(_as_column(c))
-    return t.rlike(ISO_PATTERN) & (_group(t, ISO_PATTERN, 8) != "")
+    return t.rlike(ISO_PATTERN) & t.rlike(OFFSET_PATTERN)
 
 
 # The same parsing rule for DuckDB, used by the SQL statements that state

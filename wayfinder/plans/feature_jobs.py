@@ -8,11 +8,16 @@ same results in DuckDB SQL; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfinder.operators import features as FE
+from wayfinder.plans import cohort_jobs as CJ
 from wayfinder.operators.cohort import CohortTables, build_cohort
 from wayfinder.operators.quantiles import bounds_frame
 from wayfinder.plans.cohort_jobs import (
+    ACTIVE_SESSIONS_SQL,
+    COHORT_MEMBERS_SQL,
+    USER_ACTIVITY_SQL,
     COHORT_FLIGHTS_SQL,
     COHORT_HOTELS_SQL,
     COHORT_SESSIONS_SQL,
@@ -124,6 +129,26 @@ def features_without_optional_tables(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each stage of the silver build and of the feature table."""
+    stages = {
+        "active_sessions": CJ.active_sessions,
+        "user_activity": CJ.user_activity,
+        "cohort_members": CJ.cohort_members,
+        "cohort_sessions": CJ.cohort_sessions,
+        "cohort_users": CJ.cohort_users,
+        "cohort_flights": CJ.cohort_flights,
+        "cohort_hotels": CJ.cohort_hotels,
+        "user_features": user_features,
+    }
+    counted = None
+    for name, job in stages.items():
+        part = job(spark, folder).agg(F.count(F.lit(1)).alias("row_count"))
+        part = part.select(F.lit(name).alias("stage"), "row_count")
+        counted = part if counted is None else counted.unionByName(part)
+    return counted
+
+
 # --- DuckDB statements of the same results -------------------------------
 
 FEATURE_CTES = f"""
@@ -255,3 +280,14 @@ SELECT user_id, has_children, married, home_airport_lat, home_airport_lon, n_ses
          AS cancellation_rate
 FROM filled, bounds
 """
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'active_sessions' AS stage, count(*) AS row_count FROM ({ACTIVE_SESSIONS_SQL})
+UNION ALL SELECT 'user_activity', count(*) FROM ({USER_ACTIVITY_SQL})
+UNION ALL SELECT 'cohort_members', count(*) FROM ({COHORT_MEMBERS_SQL})
+UNION ALL SELECT 'cohort_sessions', count(*) FROM ({COHORT_SESSIONS_SQL})
+UNION ALL SELECT 'cohort_users', count(*) FROM ({COHORT_USERS_SQL})
+UNION ALL SELECT 'cohort_flights', count(*) FROM ({COHORT_FLIGHTS_SQL})
+UNION ALL SELECT 'cohort_hotels', count(*) FROM ({COHORT_HOTELS_SQL})
+UNION ALL SELECT 'user_features', count(*) FROM ({USER_FEATURES_SQL})
+"""

@@ -15,10 +15,10 @@ square of the density, so the work is organised around a grid instead:
 2. Points fall into cells of side ``eps / sqrt(d)``; any two points of one
    cell are within ``eps`` of each other, so a cell's core points are
    always connected.  Each cell keeps the bounding box of its points.
-3. Candidate cell pairs come from an equi-join on (at most) the first two
-   cell coordinates, exploded over the few offsets that can hold points
-   within ``eps``; the rest of the coordinates and the two boxes filter
-   them.
+3. Candidate cell pairs come from an equi-join on the (up to three) cell
+   coordinates that best separate cells, exploded over the few offsets that
+   can hold points within ``eps``; the other coordinates and the two boxes
+   filter them.
 4. A point's neighbour count adds, per adjacent cell, the whole cell when
    even the farthest corner of its box is within ``eps``, nothing when the
    nearest corner is beyond it, and only otherwise tests the cell's points
@@ -145,7 +145,6 @@ class _Grid:
         self.eps_sq = params.eps * params.eps
         side = params.eps / math.sqrt(d)
         reach = int(math.floor(math.sqrt(d))) + 1
-        g = min(d, 2)
         renamed = points.select(
             F.col(id_col).alias("user_id"),
             *[F.col(c).cast("double").alias(_x(i)) for i, c in enumerate(columns)],
@@ -159,10 +158,18 @@ class _Grid:
         self.points = renamed
         self.distinct = materialize(distinct.withColumn("cell", cell))
         cells = self.distinct.groupBy("cell").agg(F.sum("w").alias("weight"), *_box_aggs(d))
-        cells = cells.select("cell", "weight", _box_struct(d).alias("box"))
-        offsets = [list(o) for o in product(range(-reach, reach + 1), repeat=g)]
+        cells = materialize(cells.select("cell", "weight", _box_struct(d).alias("box")))
+        # Candidate pairs are blocked on the (up to three) cell coordinates
+        # with the most distinct values: the better they separate cells, the
+        # fewer candidates share a join key.
+        spread_of = cells.agg(
+            *[F.count_distinct(F.col(f"cell.c{i}")).alias(f"c{i}") for i in range(d)]
+        ).first()
+        dims = sorted(range(d), key=lambda i: (-spread_of[f"c{i}"], i))[: min(d, 3)]
+        rest = [i for i in range(d) if i not in dims]
+        offsets = [list(o) for o in product(range(-reach, reach + 1), repeat=len(dims))]
         offset_array = F.array(
-            *[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets]
+            *[F.struct(*[F.lit(v).alias(f"o{t}") for t, v in enumerate(o)]) for o in offsets]
         )
         a = cells.select(
             F.col("cell").alias("a_cell"),
@@ -171,20 +178,22 @@ class _Grid:
         ).select(
             "a_cell",
             "a_box",
-            *[(F.col(f"a_cell.c{i}") + F.col(f"o.o{i}")).alias(f"k{i}") for i in range(g)],
+            *[(F.col(f"a_cell.c{i}") + F.col(f"o.o{t}")).alias(f"k{t}")
+              for t, i in enumerate(dims)],
         )
         b = cells.select(
             F.col("cell").alias("b_cell"),
             F.col("box").alias("b_box"),
             F.col("weight").alias("b_weight"),
-            *[F.col(f"cell.c{i}").alias(f"k{i}") for i in range(g)],
+            *[F.col(f"cell.c{i}").alias(f"k{t}") for t, i in enumerate(dims)],
         )
-        near = [F.abs(F.col(f"a_cell.c{i}") - F.col(f"b_cell.c{i}")) <= reach for i in range(g, d)]
         cond = _box_box_min_sq(d, "a_box", "b_box") <= F.lit(self.eps_sq)
-        for c in near:
-            cond = cond & c
+        for i in rest:
+            cond = cond & (F.abs(F.col(f"a_cell.c{i}") - F.col(f"b_cell.c{i}")) <= reach)
+        # Both sides grow with the data: a shuffled hash join, never a broadcast
+        # (the exploded side's size is not visible to the planner's estimate).
         self.adjacent = materialize(
-            a.join(b, [f"k{i}" for i in range(g)]).where(cond).select(
+            a.join(b.hint("shuffle_hash"), [f"k{t}" for t in range(len(dims))]).where(cond).select(
                 "a_cell", "b_cell", "b_box", "b_weight"
             )
         )
@@ -327,7 +336,8 @@ def dbscan(
     edges = materialize(
         links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
-    comps = _components(core_cells.select(F.col("vid").alias("v")), edges, params.max_rounds)
+    vertices = materialize(core_cells.select(F.col("vid").alias("v")))
+    comps = _components(vertices, edges, params.max_rounds)
     cell_comp = materialize(
         core_cells.join(comps, core_cells["vid"] == comps["v"]).select(
             "cell", F.col("label").alias("comp"), "core_box"

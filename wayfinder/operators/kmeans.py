@@ -149,86 +149,110 @@ def _assignments(points: DataFrame, columns: list[str], centres: dict[int, list[
     return with_d.selectExpr(*coords, f"inline(array({', '.join(entries)}))")
 
 
-def fit_kmeans(
-    points: DataFrame,
-    columns: list[str],
-    k: int,
-    restarts: int = 10,
-    seed: int = 42,
-    max_iter: int = 300,
-    tol: float = 1e-12,
-    id_col: str = "user_id",
-) -> KMeansFit:
-    """Fit k-means on ``columns`` of ``points`` (which the caller should have materialized).
+def _lloyd(points, columns, centres, restarts, running, max_iter, tolerance):
+    """Lloyd iterations for the restarts in ``running`` until each moves less than its tolerance.
 
-    Every iteration evaluates all restarts, converged ones included, so the
-    generated code is the same from one iteration to the next; a restart
-    is done when no centre moves by more than ``tol``.
+    Returns per restart the number of iterations done.  ``centres`` is
+    updated in place.  Restarts outside ``running`` keep their centres.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
     d = len(columns)
-    centres = _seed_centres(points, columns, id_col, k, restarts, seed)
-    done = {r: False for r in range(restarts)}
+    k = len(centres[0])
+    done = {r: r not in running for r in range(restarts)}
     iterations = {r: 0 for r in range(restarts)}
-    inertia = {r: math.inf for r in range(restarts)}
-    used = {r: set() for r in range(restarts)}
-
-    def step(current):
-        return (
-            _assignments(points, columns, current, restarts)
+    active = sorted(running)
+    for _ in range(max_iter):
+        if all(done.values()):
+            break
+        current = {i: centres[r] for i, r in enumerate(active)}
+        rows = (
+            _assignments(points, columns, current, len(active))
             .groupBy("r", "j")
             .agg(
                 F.count(F.lit(1)).alias("n"),
-                F.sum("d2").alias("d2"),
                 *[F.sum(c).alias(f"x{i}") for i, c in enumerate(columns)],
             )
             .collect()
         )
-
-    for iteration in range(1, max_iter + 1):
-        rows = step(centres)
-        groups: dict[int, dict[int, object]] = {r: {} for r in range(restarts)}
+        groups: dict[int, dict[int, object]] = {i: {} for i in range(len(active))}
         for row in rows:
             groups[row["r"]][row["j"]] = row
-        for r in range(restarts):
-            inertia[r] = sum(g["d2"] for g in groups[r].values())
-            used[r] = {j for j, g in groups[r].items() if g["n"] > 0}
+        for i, r in enumerate(active):
             if done[r]:
                 continue
-            shift = 0.0
+            moved = 0.0
             new_centres = []
             for j in range(k):
-                g = groups[r].get(j)
+                g = groups[i].get(j)
                 if g is None or g["n"] == 0:
                     new_centres.append(centres[r][j])
                     continue
-                c = tuple(g[f"x{i}"] / g["n"] for i in range(d))
-                shift = max(shift, max(abs(a - b) for a, b in zip(c, centres[r][j])))
+                c = tuple(g[f"x{t}"] / g["n"] for t in range(d))
+                moved += sum((a - b) ** 2 for a, b in zip(c, centres[r][j]))
                 new_centres.append(c)
             centres[r] = new_centres
-            iterations[r] = iteration
-            if shift <= tol:
+            iterations[r] += 1
+            if moved <= tolerance:
                 done[r] = True
-        if all(done.values()):
-            break
+        # Converged restarts drop out of the next iteration's expressions.
+        active = [r for r in active if not done[r]] or active
+    return iterations
 
-    # Inertia and cluster use at the final centres.
-    rows = step(centres)
+
+def _inertia(points, columns, centres, restarts):
+    """Per restart: (sum of squared distances to the nearest centre, clusters used)."""
+    rows = (
+        _assignments(points, columns, centres, restarts)
+        .groupBy("r", "j")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("d2").alias("d2"))
+        .collect()
+    )
     inertia = {r: 0.0 for r in range(restarts)}
     used = {r: set() for r in range(restarts)}
     for row in rows:
         inertia[row["r"]] += row["d2"]
         if row["n"] > 0:
             used[row["r"]].add(row["j"])
+    return inertia, used
+
+
+def fit_kmeans(
+    points: DataFrame,
+    columns: list[str],
+    k: int,
+    restarts: int = 10,
+    seed: int = 42,
+    max_iter: int = 300,
+    tol: float = 1e-4,
+    id_col: str = "user_id",
+) -> KMeansFit:
+    """Fit k-means on ``columns`` of ``points`` (which the caller should have materialized).
+
+    All restarts first run until their centres move less than ``tol`` times
+    the mean per-column variance (squared Frobenius norm of the shift); the
+    restart with the lowest inertia that uses all k clusters is then
+    iterated on its own until no centre moves any more, so the labelling it
+    returns is a fixed point: every point is nearest to its own cluster's
+    mean.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    variance = points.agg(
+        *[F.var_pop(F.col(c)).alias(c) for c in columns]
+    ).first()
+    scale = sum((variance[c] or 0.0) for c in columns) / max(len(columns), 1)
+    centres = _seed_centres(points, columns, id_col, k, restarts, seed)
+    first = _lloyd(points, columns, centres, restarts, set(range(restarts)), max_iter,
+                   tol * scale)
+    inertia, used = _inertia(points, columns, centres, restarts)
     complete = [r for r in range(restarts) if len(used[r]) == k]
-    candidates = complete or list(range(restarts))
-    best_r = min(candidates, key=lambda r: (inertia[r], r))
+    best = min(complete or list(range(restarts)), key=lambda r: (inertia[r], r))
+    more = _lloyd(points, columns, centres, restarts, {best}, max_iter, 0.0)
+    final, _ = _inertia(points, columns, {0: centres[best]}, 1)
     return KMeansFit(
         tuple(columns),
-        tuple(tuple(c) for c in centres[best_r]),
-        inertia[best_r],
-        iterations[best_r],
+        tuple(tuple(c) for c in centres[best]),
+        final[0],
+        first[best] + more[best],
     )
 
 

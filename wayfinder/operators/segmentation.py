@@ -25,7 +25,7 @@ from wayfinder.operators.kmeans import KMeansFit, fit_kmeans, smallest_id_mappin
 from wayfinder.operators.scaling import PCAFit, ScalerFit, fit_pca, fit_scaler, z_name
 from wayfinder.operators.silhouette import DEFAULT_SAMPLE_SIZE, silhouette_sampled
 from wayfinder.schemas import MODEL_FEATURES
-from wayfinder.session import materialize
+from wayfinder.session import materialize, spread
 
 METHODS = ("kmeans", "dbscan")
 PCA_NAMES = ["pca_x", "pca_y"]
@@ -87,7 +87,7 @@ class SegmentationModel:
     def space(self, features: DataFrame) -> tuple[DataFrame, list[str], ScalerFit, PCAFit | None]:
         """``user_id`` and the clustering coordinates, materialized."""
         scaler, pca, names = self._fit_space(features)
-        space = materialize(self._coordinates(features, scaler, pca, names, ["user_id"]))
+        space = materialize(spread(self._coordinates(features, scaler, pca, names, ["user_id"])))
         return space, names, scaler, pca
 
     def fit_predict(self, features: DataFrame, method: str = "kmeans") -> SegmentationResult:

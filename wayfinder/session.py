@@ -88,3 +88,28 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a table that several later steps read (memory, then disk).
+
+    Lost blocks are recomputed from lineage, so this is safe under executor
+    loss; use :func:`materialize` where lineage must be cut (inside loops).
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """Hash-spread a table that feeds CPU-heavy, repeated work over enough partitions.
+
+    Adaptive execution coalesces small shuffle outputs into very few
+    partitions, which is right for I/O but leaves iterative numeric work on
+    one core.  The partition count follows the row count (about
+    ``rows_per_partition`` rows each) and is at least the cluster's default
+    parallelism.
+    """
+    spark = df.sparkSession
+    rows = df.count()
+    parallelism = spark.sparkContext.defaultParallelism
+    target = max(parallelism, -(-rows // rows_per_partition))
+    return df.repartition(target)

@@ -83,9 +83,13 @@ def materialize(df: DataFrame) -> DataFrame:
     survives executor loss without recomputing upstream stages); without
     one the rows are persisted in memory and on disk.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        # Writing checkpoint files recomputes the input unless it is cached:
+        # cache it for the write, then release the cache.
+        cut = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return cut
     kept.count()
     return kept
 

@@ -250,3 +250,27 @@ def report_rows(segments: DataFrame) -> DataFrame:
     return metrics.join(stacked, ["cluster_id", "metric"]).select(
         "cluster_id", "metric", "perk", "mean_value", "profile_value"
     )
+
+
+def segment_summary(segments: DataFrame) -> DataFrame:
+    """Per segment: accounts, share of all accounts, persona, perk and the perk-metric means.
+
+    The business view of a segmentation: how large each segment is, what
+    kind of traveller it holds, which perk to offer it, and the means behind
+    that choice.  One row per cluster_id (noise, if any, with null persona
+    and perk).
+    """
+    sizes = segments.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        *[F.avg(F.col(m).cast("double")).alias(m) for m, _ in PERKS],
+    )
+    total = F.sum("accounts").over(_whole("summary"))
+    personas = assign_personas(segments).select("cluster_id", "persona")
+    perks = cluster_perks(segments)
+    return (
+        sizes.withColumn("share", F.col("accounts") / total)
+        .join(personas, "cluster_id", "left")
+        .join(perks, "cluster_id", "left")
+        .select("cluster_id", "accounts", "share", "persona", "perk", *[m for m, _ in PERKS])
+        .orderBy("cluster_id")
+    )

@@ -119,7 +119,9 @@ class SegmentationModel:
             if len(names) == 1:
                 segments = segments.withColumn("pca_y", F.lit(None).cast("double"))
             out_cols += PCA_NAMES
-        segments = segments.select(*out_cols)
+        # Reports branch off the segments several times; cutting the lineage
+        # here keeps their plans small (the labelling is a long expression).
+        segments = materialize(segments.select(*out_cols))
 
         res = SegmentationResult(segments, labelled_space, names, scaler, pca, kfit)
         res.n_clusters = (

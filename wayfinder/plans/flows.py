@@ -9,6 +9,7 @@ A run takes a root folder on the shared file system:
     <root>/silver/...                      see ``wayfinder.sources.layers``
     <root>/gold/user_segments/             segments, Parquet
     <root>/gold/user_segments_csv/         the same rows, headed CSV
+    <root>/gold/user_segments_enriched/    persona and recommended perk per account
     <root>/gold/reports/<name>/            report tables, Parquet
 
 Silver is reused when a committed write exists (unless ``refresh``), and
@@ -29,8 +30,10 @@ from wayfinder.operators.reports import (
     PROFILE_METRICS,
     cluster_profile,
     cluster_stats,
+    enrich_segments,
     perk_metrics,
     report_rows,
+    segment_summary,
 )
 from wayfinder.operators.segmentation import SegmentationModel, SegmentationResult
 from wayfinder.sources.layers import (
@@ -108,6 +111,8 @@ def run_segmentation(
         "cluster_profile": f"{root}/gold/reports/cluster_profile",
         "perk_metrics": f"{root}/gold/reports/perk_metrics",
         "quality": f"{root}/gold/reports/quality",
+        "summary": f"{root}/gold/reports/segment_summary",
+        "enriched": f"{root}/gold/user_segments_enriched",
     }
     features = features_from_silver(spark, paths["silver"], raw_loader, refresh)
     model = SegmentationModel(n_clusters=n_clusters, use_pca=use_pca)
@@ -121,6 +126,8 @@ def run_segmentation(
         paths["cluster_profile"]
     )
     perk_metrics(gold).write.mode("overwrite").parquet(paths["perk_metrics"])
+    segment_summary(gold).write.mode("overwrite").parquet(paths["summary"])
+    enrich_segments(gold).write.mode("overwrite").parquet(paths["enriched"])
     ratios = result.explained_variance() or []
     quality = spark.createDataFrame(
         [

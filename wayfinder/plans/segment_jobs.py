@@ -145,3 +145,10 @@ def segment_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "variance_ratio_1 double, variance_ratio_2 double, explained_variance double, "
         "inertia double",
     )
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, share, persona, perk and perk-metric means of the main run's k-means segments."""
+    from wayfinder.operators.reports import segment_summary as summarize
+
+    return summarize(_segments(spark, folder, "kmeans", k=3).segments)

@@ -34,6 +34,7 @@ from wayfinder.plans.cohort_jobs import ACTIVE_SESSIONS_SQL
 from wayfinder.session import work_folder
 from wayfinder.sources.layers import path_exists
 
+
 def read_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """A file stream over the Parquet files in ``folder`` (optionally only those matching
@@ -82,7 +83,10 @@ def _read_latest(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/batch={batch_id}")
 
 
-def sessions_to_silver(spark: SparkSession, sessions_source: tuple[str, str | None], out: str, checkpoint: str,
+Source = tuple[str, "str | None"]
+
+
+def sessions_to_silver(spark: SparkSession, sessions_source: Source, out: str, checkpoint: str,
                        rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
     """Land arriving sessions, parsed and limited to the activity window, in ``out``."""
     active = C.active_sessions(read_stream(spark, *sessions_source), rules)
@@ -90,16 +94,16 @@ def sessions_to_silver(spark: SparkSession, sessions_source: tuple[str, str | No
     return spark.read.parquet(out).select(*C.SESSION_ORDER)
 
 
-def running_user_activity(spark: SparkSession, sessions_source: tuple[str, str | None], out: str, checkpoint: str,
-                          rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
+def running_user_activity(spark: SparkSession, sessions_source: Source, out: str,
+                          checkpoint: str, rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
     """Per-account in-window counts, kept in the state store as sessions arrive."""
     activity = C.user_activity(C.active_sessions(read_stream(spark, *sessions_source), rules))
     _run(activity.writeStream.outputMode("complete").foreachBatch(_latest_writer(out)), checkpoint)
     return _read_latest(spark, out)
 
 
-def running_cohort_membership(spark: SparkSession, sessions_source: tuple[str, str | None], out: str, checkpoint: str,
-                              rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
+def running_cohort_membership(spark: SparkSession, sessions_source: Source, out: str,
+                              checkpoint: str, rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
     """Accounts that qualify for the cohort, each emitted once when it first qualifies.
 
     The counts live in the state store; each micro-batch receives the
@@ -122,7 +126,7 @@ def running_cohort_membership(spark: SparkSession, sessions_source: tuple[str, s
     return spark.read.parquet(out).select("user_id")
 
 
-def repair_hotels(spark: SparkSession, hotels_source: tuple[str, str | None], out: str, rejected: str,
+def repair_hotels(spark: SparkSession, hotels_source: Source, out: str, rejected: str,
                   checkpoint: str) -> DataFrame:
     """Repair arriving hotel stays into ``out``; rows failing the nights rule go to ``rejected``."""
     stream = read_stream(spark, *hotels_source)
@@ -137,8 +141,8 @@ def repair_hotels(spark: SparkSession, hotels_source: tuple[str, str | None], ou
     return spark.read.parquet(out).select(*H.HOTEL_OUTPUT_COLUMNS)
 
 
-def running_session_metrics(spark: SparkSession, sessions_source: tuple[str, str | None], out: str, checkpoint: str,
-                            rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
+def running_session_metrics(spark: SparkSession, sessions_source: Source, out: str,
+                            checkpoint: str, rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
     """Per-account session metrics over all in-window sessions, kept as sessions arrive."""
     active = C.active_sessions(read_stream(spark, *sessions_source), rules).where(
         F.col("user_id").isNotNull()
@@ -148,8 +152,9 @@ def running_session_metrics(spark: SparkSession, sessions_source: tuple[str, str
     return _read_latest(spark, out)
 
 
-def session_flight_pairs(spark: SparkSession, sessions_source: tuple[str, str | None], flights_source: tuple[str, str | None], out: str,
-                         checkpoint: str, rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
+def session_flight_pairs(spark: SparkSession, sessions_source: Source, flights_source: Source,
+                         out: str, checkpoint: str,
+                         rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
     """Join arriving in-window sessions with arriving flights on trip_id, both kept in state.
 
     A flight may arrive before or after its sessions; without a watermark

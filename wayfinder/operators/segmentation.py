@@ -15,6 +15,7 @@ needs no join; density labels are joined back on ``user_id``.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from wayfinder.operators.silhouette import DEFAULT_SAMPLE_SIZE, silhouette_sampl
 from wayfinder.schemas import MODEL_FEATURES
 from wayfinder.session import materialize, spread
 
+LOG = logging.getLogger("wayfinder.segmentation")
+
 METHODS = ("kmeans", "dbscan")
 PCA_NAMES = ["pca_x", "pca_y"]
 
@@ -127,10 +130,15 @@ class SegmentationModel:
         res.n_clusters = (
             labelled_space.where(F.col("cluster_id") != -1).select("cluster_id").distinct().count()
         )
+        if pca is not None:
+            LOG.info("explained variance of %d components: %s", len(names),
+                     res.explained_variance())
         if self.score and res.n_clusters > 1:
             row = silhouette_sampled(labelled_space, names, self.silhouette_sample).first()
             res.silhouette = row["silhouette"]
             res.silhouette_sample_size = row["sample_size"]
+            LOG.info("silhouette %.6f over %d of the accounts (%d clusters)", res.silhouette,
+                     res.silhouette_sample_size, res.n_clusters)
         return res
 
     def cluster_stats(self, segments: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def label_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segments with the library defaults: PCA to two components, k-means with k=5."""
-    return SegmentationModel(score=False).fit_predict(features_of(spark, folder)).segments
+    return SegmentationModel().fit_predict(features_of(spark, folder)).segments
 
 
 def segment_kmeans_no_pca(spark: SparkSession, folder: str) -> DataFrame:

@@ -237,3 +237,16 @@ def test_odd_rows_feature_table_has_one_row_per_account(spark, odd_dir):
     ).first()
     assert all(v == 0 for v in nulls)
     assert math.isfinite(features.agg(F.sum("avg_clicks")).first()[0])
+
+
+def test_running_activity_keeps_the_newest_count_per_account(spark, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    first = [session("a", 1, "2023-02-01"), session("b", 2, "2023-02-01", flight=True, trip="t")]
+    second = [session("c", 1, "2023-02-02", hotel=True, trip="h"), session("d", 3, "2023-02-02")]
+    spark.createDataFrame(first, SESSION_SCHEMA).coalesce(1).write.parquet(f"{incoming}/p1")
+    source = (f"file://{incoming}/*", None)
+    out, ckpt = f"file://{scratch}/activity", f"file://{scratch}/ckpt"
+    S.running_user_activity(spark, source, out, ckpt)
+    spark.createDataFrame(second, SESSION_SCHEMA).coalesce(1).write.parquet(f"{incoming}/p2")
+    got = {r["user_id"]: tuple(r)[1:] for r in S.running_user_activity(spark, source, out, ckpt).collect()}
+    assert got == {1: (2, 0, 1), 2: (1, 1, 0), 3: (1, 0, 0)}

@@ -10,8 +10,9 @@ writes to sinks that tolerate a replayed micro-batch:
   ``batch=<id>`` folder with overwrite, so a batch replayed after a failure
   replaces its own earlier attempt instead of adding to it;
 * running per-account aggregates are kept by Spark's state store (partial
-  aggregation before the shuffle, so a very active account is pre-reduced)
-  and the complete current table is rewritten by each micro-batch.
+  aggregation before the shuffle, so a very active account is pre-reduced);
+  each micro-batch writes only the accounts it changed, and readers take the
+  newest row per account.
 
 No job uses a watermark: late rows are expected and none may be dropped, so
 state is kept for every key that has been seen.  Restarting a job with the
@@ -31,6 +32,7 @@ from wayfinder.operators import cohort as C
 from wayfinder.operators import features as FE
 from wayfinder.operators import hotels as H
 from wayfinder.plans.cohort_jobs import ACTIVE_SESSIONS_SQL
+from wayfinder.schemas import SESSION_METRIC_COLUMNS
 from wayfinder.session import work_folder
 from wayfinder.sources.layers import path_exists
 
@@ -57,33 +59,27 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _batch_writer(out: str):
-    """A foreachBatch function writing each micro-batch to ``<out>/batch=<id>``."""
+def _changes_writer(out: str):
+    """A foreachBatch function writing the rows a micro-batch changed to ``<out>/batch=<id>``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    return write
-
-
-def _latest_writer(out: str):
-    """A foreachBatch function replacing ``out`` with the complete current result."""
+    With the ``update`` output mode a micro-batch carries only the keys whose
+    aggregate changed, so each write is proportional to the new input, not
+    to the number of keys ever seen.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        batch.sparkSession.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/_latest")
 
     return write
 
 
-def _read_latest(spark: SparkSession, out: str) -> DataFrame:
-    batch_id = spark.read.parquet(f"{out}/_latest").first()["batch"]
-    return spark.read.parquet(f"{out}/batch={batch_id}")
-
-
-Source = tuple[str, "str | None"]
+def _read_current(spark: SparkSession, out: str, key: str, columns: list[str]) -> DataFrame:
+    """The newest row of every key across the batch folders (a later batch wins)."""
+    rows = spark.read.parquet(out)
+    latest = rows.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns if c != key]), F.col("batch")).alias("v")
+    )
+    return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in columns if c != key])
 
 
 def sessions_to_silver(spark: SparkSession, sessions_source: Source, out: str, checkpoint: str,
@@ -98,8 +94,9 @@ def running_user_activity(spark: SparkSession, sessions_source: Source, out: str
                           checkpoint: str, rules: C.CohortRules = C.DEFAULT_RULES) -> DataFrame:
     """Per-account in-window counts, kept in the state store as sessions arrive."""
     activity = C.user_activity(C.active_sessions(read_stream(spark, *sessions_source), rules))
-    _run(activity.writeStream.outputMode("complete").foreachBatch(_latest_writer(out)), checkpoint)
-    return _read_latest(spark, out)
+    _run(activity.writeStream.outputMode("update").foreachBatch(_changes_writer(out)), checkpoint)
+    return _read_current(spark, out, "user_id",
+                         ["user_id", "sessions", "flights_booked", "hotels_booked"])
 
 
 def running_cohort_membership(spark: SparkSession, sessions_source: Source, out: str,
@@ -148,8 +145,8 @@ def running_session_metrics(spark: SparkSession, sessions_source: Source, out: s
         F.col("user_id").isNotNull()
     )
     metrics = FE.session_metrics(active)
-    _run(metrics.writeStream.outputMode("complete").foreachBatch(_latest_writer(out)), checkpoint)
-    return _read_latest(spark, out)
+    _run(metrics.writeStream.outputMode("update").foreachBatch(_changes_writer(out)), checkpoint)
+    return _read_current(spark, out, "user_id", ["user_id", *SESSION_METRIC_COLUMNS])
 
 
 def session_flight_pairs(spark: SparkSession, sessions_source: Source, flights_source: Source,

@@ -1,4 +1,7 @@
-"""Cohort, repair, feature, storage and streaming behaviour on small hand-built rows."""
+"""Cohort, repair, feature, storage and streaming behaviour on small hand-built rows.
+
+All accounts, sessions, stays and files below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -81,7 +81,7 @@ def write_silver(
         if df is None:
             continue
         path = f"{root}/runs/{run_id}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     record = spark.createDataFrame(rows, RECORD_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/completed/{run_id}")

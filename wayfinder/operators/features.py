@@ -10,7 +10,9 @@ Every aggregate is keyed by ``user_id`` and hash-partitioned on it, so the
 three left joins onto the profile reuse that partitioning and need no
 further exchange.  Trips are deliberately not de-duplicated: a trip seen in
 a booking and a cancellation visit weighs twice in the flight and hotel
-means, as the business definition of these metrics requires.
+means, as the business definition of these metrics requires.  Those means
+are computed from per-trip sums and per-(account, trip) visit counts, so a
+trip with many visits or many repeated booking rows never multiplies rows.
 """
 
 from __future__ import annotations
@@ -88,6 +90,53 @@ def hotel_metrics(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_means(
+    sessions_of_cohort: DataFrame, bookings: DataFrame, measures: dict[str, str]
+) -> DataFrame:
+    """Per account, the mean of each measure over its (session, booking) pairs, without pairs.
+
+    A pair mean is sum(pairs x) / count(pairs with x), and every pair of one
+    trip shares that trip's bookings, so both sides are reduced per trip
+    first: bookings to per-trip sums and counts of each measure, sessions to
+    per-(account, trip) counts.  The join then meets one row per trip on the
+    booking side, however many sessions or repeated booking rows a trip has.
+    """
+    per_trip = bookings.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
+        *[F.sum(F.col(src).cast("double")).alias(f"s_{out}") for out, src in measures.items()],
+        *[F.count(src).alias(f"n_{out}") for out, src in measures.items()],
+    )
+    visits = (
+        sessions_of_cohort.where(F.col("trip_id").isNotNull())
+        .groupBy("user_id", "trip_id")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    joined = visits.join(per_trip, "trip_id", "inner")
+    sums = []
+    for out in measures:
+        total = F.sum(F.col("visits") * F.col(f"s_{out}"))
+        count = F.sum(F.col("visits") * F.col(f"n_{out}"))
+        sums.append(F.when(count > 0, total / count).alias(out))
+    return joined.groupBy("user_id").agg(*sums)
+
+
+def flight_metrics_of(sessions_of_cohort: DataFrame, flights_of_cohort: DataFrame) -> DataFrame:
+    """:func:`flight_metrics` of the session-flight pairs, computed from per-trip aggregates."""
+    return _weighted_means(
+        sessions_of_cohort,
+        flights_of_cohort,
+        {"checked_bags": "checked_bags", "avg_flight_fare": "base_fare_usd", "seats": "seats"},
+    )
+
+
+def hotel_metrics_of(sessions_of_cohort: DataFrame, hotels_of_cohort: DataFrame) -> DataFrame:
+    """:func:`hotel_metrics` of the session-hotel pairs, computed from per-trip aggregates."""
+    return _weighted_means(
+        sessions_of_cohort,
+        hotels_of_cohort,
+        {"nights": "nights", "avg_hotel_price": "hotel_per_room_usd"},
+    )
+
+
 def assemble_features(
     profile: DataFrame,
     sessions_m: DataFrame,
@@ -175,15 +224,9 @@ def filled_features(cohort: CohortTables) -> DataFrame:
     profile = user_profile(cohort.users)
     sessions_m = session_metrics(cohort.sessions)
     flights_m = (
-        None
-        if cohort.flights is None
-        else flight_metrics(session_flights(cohort.sessions, cohort.flights))
-    )
-    hotels_m = (
-        None
-        if cohort.hotels is None
-        else hotel_metrics(session_hotels(cohort.sessions, cohort.hotels))
+        None if cohort.flights is None else flight_metrics_of(cohort.sessions, cohort.flights)
     )
+    hotels_m = None if cohort.hotels is None else hotel_metrics_of(cohort.sessions, cohort.hotels)
     return fill_missing(assemble_features(profile, sessions_m, flights_m, hotels_m))
 
 

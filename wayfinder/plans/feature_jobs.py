@@ -65,13 +65,13 @@ def session_hotels(spark: SparkSession, folder: str) -> DataFrame:
 def flight_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Mean checked bags, fare and seats per account over session-flight pairs."""
     c = cohort_from_folder(spark, folder)
-    return FE.flight_metrics(FE.session_flights(c.sessions, c.flights))
+    return FE.flight_metrics_of(c.sessions, c.flights)
 
 
 def hotel_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Mean recomputed nights and room price per account over session-hotel pairs."""
     c = cohort_from_folder(spark, folder)
-    return FE.hotel_metrics(FE.session_hotels(c.sessions, c.hotels))
+    return FE.hotel_metrics_of(c.sessions, c.hotels)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +80,8 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return FE.assemble_features(
         FE.user_profile(c.users),
         FE.session_metrics(c.sessions),
-        FE.flight_metrics(FE.session_flights(c.sessions, c.flights)),
-        FE.hotel_metrics(FE.session_hotels(c.sessions, c.hotels)),
+        FE.flight_metrics_of(c.sessions, c.flights),
+        FE.hotel_metrics_of(c.sessions, c.hotels),
     )
 
 

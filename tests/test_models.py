@@ -226,3 +226,12 @@ def test_kmeans_counts_every_point(spark):
     labelled, _ = kmeans_labels(df, cols, k=4, restarts=3)
     assert labelled.count() == 90
     assert labelled.where(F.col("cluster_id").isNull()).count() == 0
+
+
+def test_dbscan_labels_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(21)
+    x = np.round(np.vstack([rng.normal(0, 0.4, size=(80, 2)), rng.normal(3, 0.4, size=(80, 2))]), 3)
+    df, cols = points_frame(spark, x.tolist())
+    one = {r["user_id"]: r["cluster_id"] for r in dbscan(df.coalesce(1), cols).labels.collect()}
+    many = {r["user_id"]: r["cluster_id"] for r in dbscan(df.repartition(7), cols).labels.collect()}
+    assert one == many

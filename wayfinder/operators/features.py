@@ -31,9 +31,6 @@ from wayfinder.schemas import (
 )
 from wayfinder.session import materialize
 
-FLAG_COLUMNS = ("has_children", "married")
-
-
 def user_profile(users_of_cohort: DataFrame) -> DataFrame:
     """Household and home-airport attributes, one row per account."""
     return users_of_cohort.select(*PROFILE_COLUMNS).dropDuplicates(["user_id"])

@@ -278,18 +278,6 @@ def relabel(label: Column, mapping: dict[int, int]) -> Column:
     return (label if expr is None else expr.otherwise(label)).cast("int")
 
 
-def renumber_by_smallest_id(labelled: DataFrame, id_col: str = "user_id",
-                            label_col: str = "cluster_id") -> DataFrame:
-    """Renumber labels 0, 1, ... in ascending order of each cluster's smallest id.
-
-    The mapping is computed from one row per cluster and applied as a
-    literal expression, so the labelled table is not shuffled.  Negative
-    labels (noise) are kept as they are.
-    """
-    mapping = smallest_id_mapping(labelled, id_col, label_col)
-    return labelled.withColumn(label_col, relabel(F.col(label_col), mapping))
-
-
 def kmeans_labels(
     points: DataFrame,
     columns: list[str],

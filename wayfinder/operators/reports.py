@@ -31,9 +31,6 @@ PERKS = [
 # Metrics of the relative cluster profile.
 PROFILE_METRICS = ["avg_clicks", "avg_flight_fare", "avg_hotel_price", "nights", "checked_bags"]
 
-# Personas and their ordering for ties.
-PERSONAS = ["efficiency", "browser", "flexibility"]
-
 NOISE = -1
 
 # Cumulative probabilities P(K <= k) of a Poisson(1) variable, k = 0..11.
@@ -69,10 +66,6 @@ def cluster_profile(stats: DataFrame, metrics: list[str] = PROFILE_METRICS) -> D
     )
 
 
-def _perk_table(spark) -> DataFrame:
-    return spark.createDataFrame(PERKS, "metric string, perk string")
-
-
 def perk_metrics(segments: DataFrame) -> DataFrame:
     """Mean of each perk's metric per cluster: cluster_id, perk, metric, mean_value."""
     means = segments.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(

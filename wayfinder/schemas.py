@@ -6,8 +6,6 @@ outputs are written and the types raw text is cast to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 USERS_COLUMNS = [
@@ -142,17 +140,3 @@ GOLD_SCHEMA = T.StructType(
     ]
 )
 
-
-def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Select ``columns`` by name, in order, cast to their types.
-
-    Columns the table lacks become nulls of the right type, so a reader can
-    rely on the layout; extra columns are dropped.
-    """
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in columns
-        ]
-    )

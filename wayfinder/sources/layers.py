@@ -98,13 +98,6 @@ def latest_complete_run(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def silver_record(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    run_id = run_id or latest_complete_run(spark, root)
-    if run_id is None:
-        raise FileNotFoundError(f"no completed silver write under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/completed/{run_id}")
-
-
 def read_silver(spark: SparkSession, root: str) -> tuple[CohortTables, DataFrame]:
     """The tables of the newest completed silver write and its record.
 

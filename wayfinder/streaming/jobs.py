@@ -52,7 +52,17 @@ def read_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
     return reader.parquet(folder)
 
 
+ROCKSDB_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+
+
 def _run(writer, checkpoint: str) -> None:
+    # State is kept for every key (no watermark), so it lives in RocksDB on the
+    # executors' disks, backed up to the checkpoint, rather than in the heap.
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:

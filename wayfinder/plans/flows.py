@@ -100,8 +100,16 @@ def run_segmentation(
     n_clusters: int = 3,
     use_pca: bool = True,
     refresh: bool = False,
+    method: str = "kmeans",
 ) -> RunOutput:
-    """The whole job: silver, features, k-means segments, gold tables and reports."""
+    """The whole job: silver, features, segments, gold tables and reports.
+
+    ``method`` is ``"kmeans"`` (``n_clusters`` segments, ten restarts) or
+    ``"dbscan"`` (density clusters, noise labelled -1); anything else is
+    rejected before any work starts.
+    """
+    if method not in ("kmeans", "dbscan"):
+        raise ValueError(f"unknown method {method!r}; use kmeans or dbscan")
     root = root.rstrip("/")
     paths = {
         "silver": f"{root}/silver",
@@ -116,7 +124,7 @@ def run_segmentation(
     }
     features = features_from_silver(spark, paths["silver"], raw_loader, refresh)
     model = SegmentationModel(n_clusters=n_clusters, use_pca=use_pca)
-    result = model.fit_predict(features, method="kmeans")
+    result = model.fit_predict(features, method=method)
     write_gold_parquet(result.segments, paths["gold"])
     gold = read_gold(spark, paths["gold"])
     write_gold_csv(gold, paths["gold_csv"])

@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 # Texts that stand for a missing time.
 MISSING_TEXTS = ("", "N/A")
 
+# Accepted shapes.  They end in \z, the very end of the text (Java's $ would
+# also accept a trailing line break).
 ISO_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?([+-]\d{2}:\d{2})?)?$"
+    r"(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?([+-]\d{2}:\d{2})?)?\z"
 )
-US_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}))?$"
-OFFSET_PATTERN = r"[+-]\d{2}:\d{2}$"
+US_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}))?\z"
+OFFSET_PATTERN = r"[+-]\d{2}:\d{2}\z"
 
 
 def _as_column(c: Column | str) -> Column:

@@ -235,3 +235,13 @@ def test_dbscan_labels_do_not_depend_on_partitioning(spark):
     one = {r["user_id"]: r["cluster_id"] for r in dbscan(df.coalesce(1), cols).labels.collect()}
     many = {r["user_id"]: r["cluster_id"] for r in dbscan(df.repartition(7), cols).labels.collect()}
     assert one == many
+
+
+@pytest.mark.parametrize("dims", [1, 2, 3])
+def test_dbscan_with_refined_cells_matches_brute_force(spark, dims):
+    rng = np.random.default_rng(30 + dims)
+    x = np.round(np.vstack([rng.normal(0, 0.3, size=(120, dims)), rng.uniform(-3, 3, size=(30, dims))]), 3)
+    df, cols = points_frame(spark, x.tolist())
+    params = DBSCANParams(0.5, 5, cell_target=8)
+    got = {r["user_id"]: r["cluster_id"] for r in dbscan(df, cols, params).labels.collect()}
+    assert [got[i + 1] for i in range(len(x))] == brute_dbscan(x, 0.5, 5)

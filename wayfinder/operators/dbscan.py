@@ -12,9 +12,10 @@ Building the point graph would cost a number of pairs that grows with the
 square of the density, so the work is organised around a grid instead:
 
 1. Identical points are collapsed into one weighted point.
-2. Points fall into cells of side ``eps / sqrt(d)``; any two points of one
-   cell are within ``eps`` of each other, so a cell's core points are
-   always connected.  Each cell keeps the bounding box of its points.
+2. Points fall into cells of side ``eps / sqrt(d)`` or smaller; any two
+   points of one cell are within ``eps`` of each other, so a cell's core
+   points are always connected.  Each cell keeps the bounding box of its
+   points.
 3. Candidate cell pairs come from an equi-join on the (up to three) cell
    coordinates that best separate cells, exploded over the few offsets that
    can hold points within ``eps``; the other coordinates and the two boxes
@@ -48,9 +49,30 @@ from wayfinder.session import materialize
 
 @dataclass(frozen=True)
 class DBSCANParams:
+    """``eps`` and ``min_samples`` define the clusters; the rest only tune the work.
+
+    ``refine`` divides the cell side further (cells of side eps / (refine *
+    sqrt(d))): smaller cells classify more neighbourhoods by box tests alone
+    and leave fewer point pairs to test, at the price of more cells.  Left
+    unset, it follows the data: when the densest cell of the plain grid holds
+    more than ``cell_target`` distinct points, cells shrink until it would
+    hold about that many (capped at ``max_refine``), so the pair tests around
+    a dense region grow more slowly than its population.
+    """
+
     eps: float = 0.5
     min_samples: int = 5
     max_rounds: int = 200
+    refine: int | None = None
+    cell_target: int = 4096
+    max_refine: int = 16
+
+    def refinement(self, d: int, densest: int) -> int:
+        if self.refine is not None:
+            return max(1, int(self.refine))
+        if densest <= self.cell_target:
+            return 1
+        return min(self.max_refine, math.ceil((densest / self.cell_target) ** (1.0 / d)))
 
 
 def _x(i: int) -> str:
@@ -143,20 +165,34 @@ class _Grid:
         self.d = d = len(columns)
         self.eps = params.eps
         self.eps_sq = params.eps * params.eps
-        side = params.eps / math.sqrt(d)
-        reach = int(math.floor(math.sqrt(d))) + 1
         renamed = points.select(
             F.col(id_col).alias("user_id"),
             *[F.col(c).cast("double").alias(_x(i)) for i, c in enumerate(columns)],
         )
-        distinct = renamed.groupBy(*[_x(i) for i in range(d)]).agg(
-            F.count(F.lit(1)).alias("w"), F.min("user_id").alias("pid")
-        )
-        cell = F.struct(
-            *[F.floor(F.col(_x(i)) / F.lit(side)).cast("long").alias(f"c{i}") for i in range(d)]
+        distinct = materialize(
+            renamed.groupBy(*[_x(i) for i in range(d)]).agg(
+                F.count(F.lit(1)).alias("w"), F.min("user_id").alias("pid")
+            )
         )
+
+        def cell_of(side: float):
+            return F.struct(
+                *[F.floor(F.col(_x(i)) / F.lit(side)).cast("long").alias(f"c{i}")
+                  for i in range(d)]
+            )
+
+        plain = params.eps / math.sqrt(d)
+        densest = 0
+        if params.refine is None:
+            densest = (
+                distinct.groupBy(cell_of(plain).alias("cell")).count().agg(F.max("count")).first()[0]
+                or 0
+            )
+        side = plain / params.refinement(d, densest)
+        # Cells more than ``reach`` apart in any coordinate hold no pair within eps.
+        reach = int(math.floor(params.eps / side)) + 1
         self.points = renamed
-        self.distinct = materialize(distinct.withColumn("cell", cell))
+        self.distinct = materialize(distinct.withColumn("cell", cell_of(side)))
         cells = self.distinct.groupBy("cell").agg(F.sum("w").alias("weight"), *_box_aggs(d))
         cells = materialize(cells.select("cell", "weight", _box_struct(d).alias("box")))
         # Candidate pairs are blocked on the (up to three) cell coordinates

@@ -18,12 +18,11 @@ from wayfinder.operators.segmentation import SegmentationModel
 from wayfinder.operators.silhouette import silhouette_sampled
 from wayfinder.plans.feature_jobs import cohort_from_folder
 from wayfinder.schemas import MODEL_FEATURES
-from wayfinder.session import materialize
 
 
 def features_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The materialized feature table of the activity cohort."""
-    return materialize(engineer_features(cohort_from_folder(spark, folder)))
+    """The feature table of the activity cohort (its filled core is already checkpointed)."""
+    return engineer_features(cohort_from_folder(spark, folder))
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_hotel_nights_repair(spark):
     assert kept == {"t1": 3, "t2": 1}
 
 
-def test_repaired_reference_feature_case(spark):
+def test_features_of_one_account_with_two_sessions(spark):
     users = spark.createDataFrame([user(1, children=True, married=True)], USER_SCHEMA)
     sessions = spark.createDataFrame(
         [

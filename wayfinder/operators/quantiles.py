@@ -11,9 +11,10 @@ exact method here is distributed instead:
 1. one pass computes ``percentile_approx`` a little below and a little
    above each target probability (a bracket that provably holds the target
    ranks, since the sketch's rank error is at most n / accuracy);
-2. a second pass counts the values below each bracket and ranks only the
-   values inside it (about 4n / accuracy of them, grouped by value, ranked
-   with a window partitioned by column and probability);
+2. a second pass ranks only the values inside each bracket (about
+   6n / accuracy of them, grouped by value, ranked with a window partitioned
+   by column and probability), with all values below the bracket counted as
+   one group in front;
 3. the two order statistics around h are picked and interpolated.
 
 Only a handful of numbers reach the driver.  Should a bracket miss its
@@ -76,48 +77,45 @@ def exact_quantiles(
     if not active:
         return results
 
-    # Values below each bracket, counted in one pass.
-    below = df.agg(
-        *[
-            F.count_if(F.col(c).cast("double") < F.lit(lo)).alias(f"k{k}")
-            for k, (c, _p, _n, _h, _k0, _k1, lo, _hi) in active.items()
-        ]
-    ).first()
-
-    # Values inside each bracket, grouped by value and ranked per bracket.
-    inside = F.array(
+    # One pass ranks each bracket's values, grouped by value.  Values below a
+    # bracket enter as a single -inf group, so the running count of a group is
+    # its global rank; values above the bracket are not needed.
+    below_marker = float("-inf")
+    entries = F.array(
         *[
             F.when(
-                F.col(c).cast("double").between(F.lit(lo), F.lit(hi)),
+                F.col(c).cast("double") < F.lit(lo),
+                F.struct(F.lit(k).alias("key"), F.lit(below_marker).alias("v")),
+            ).when(
+                F.col(c).cast("double") <= F.lit(hi),
                 F.struct(F.lit(k).alias("key"), F.col(c).cast("double").alias("v")),
             )
             for k, (c, _p, _n, _h, _k0, _k1, lo, hi) in active.items()
         ]
     )
     counted = (
-        df.select(F.explode(inside).alias("e"))
+        df.select(F.explode(entries).alias("e"))
         .where(F.col("e").isNotNull())
         .select("e.key", "e.v")
         .groupBy("key", "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     window = Window.partitionBy("key").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("upto", F.sum("cnt").over(window))
-    offsets = F.create_map(
-        *[x for k in active for x in (F.lit(k), F.lit(below[f"k{k}"]))]
-    )
+    ranked = counted.withColumn("stop", F.sum("cnt").over(window))
+    ranked = ranked.withColumn("start", F.col("stop") - F.col("cnt"))
     targets = F.create_map(
         *[x for k, t in active.items() for x in (F.lit(k), F.array(F.lit(t[4]), F.lit(t[5])))]
     )
-    ranked = ranked.withColumn("start", offsets[F.col("key")] + F.col("upto") - F.col("cnt"))
-    ranked = ranked.withColumn("stop", offsets[F.col("key")] + F.col("upto"))
     picks = (
         ranked.withColumn("target", F.explode(targets[F.col("key")]))
         .where((F.col("start") <= F.col("target")) & (F.col("target") < F.col("stop")))
         .select("key", "target", "v")
         .collect()
     )
-    found = {(row["key"], row["target"]): row["v"] for row in picks}
+    # A pick inside the -inf group means the bracket missed its rank.
+    found = {
+        (row["key"], row["target"]): row["v"] for row in picks if row["v"] != below_marker
+    }
 
     fallback_columns = set()
     for k, (c, p, _n, h, k0, k1, _lo, _hi) in active.items():

@@ -1,0 +1 @@
+"""Customer segmentation of travel-booking data on Spark: cohort, features, segments, reports."""

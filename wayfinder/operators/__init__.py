@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: cohort, repair, features, statistics, clustering, reports."""

@@ -6,13 +6,14 @@ a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wayfinder.operators import extract as X
 from wayfinder.operators.quality import validate_tables
 from wayfinder.plans import flows
 from wayfinder.session import work_folder
-from wayfinder.sources.landing import read_csv_export, write_csv_export
+from wayfinder.sources.landing import write_csv_export
 from wayfinder.sources.layers import write_silver
 from wayfinder.sources.tables import read_raw_tables, read_table
 from wayfinder.schemas import FLIGHTS_COLUMNS, HOTELS_COLUMNS, SESSIONS_COLUMNS, USERS_COLUMNS
@@ -102,10 +103,10 @@ def extract_signup_cohort(spark: SparkSession, folder: str, root: str | None = N
     }
     rows = []
     for name, df in parts.items():
-        path = f"{root}/{name}"
-        write_csv_export(df, path)
-        layout = [(c, "string" if c == "sign_up_date" else k) for c, k in EXPORT_LAYOUT[name]]
-        rows.append((name, read_csv_export(spark, path, layout).count()))
+        # Rows are counted while they are written, in the same pass.
+        observation = Observation(f"export_{name}")
+        write_csv_export(df.observe(observation, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
+        rows.append((name, int(observation.get["rows"])))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -253,3 +253,40 @@ def test_running_activity_keeps_the_newest_count_per_account(spark, scratch):
     spark.createDataFrame(second, SESSION_SCHEMA).coalesce(1).write.parquet(f"{incoming}/p2")
     got = {r["user_id"]: tuple(r)[1:] for r in S.running_user_activity(spark, source, out, ckpt).collect()}
     assert got == {1: (2, 0, 1), 2: (1, 1, 0), 3: (1, 0, 0)}
+
+
+def test_signup_export_reads_back_by_header(spark, small_dir, scratch):
+    from wayfinder.plans import storage_jobs as ST
+
+    root = f"file://{scratch}/landing"
+    counts = {r["table_name"]: r["row_count"] for r in ST.extract_signup_cohort(spark, small_dir, root).collect()}
+    back = read_csv_export(spark, f"{root}/sessions", ST.EXPORT_LAYOUT["sessions"])
+    source = ST.extract_sessions(spark, small_dir)
+    # Empty and N/A texts come back as nulls; everything else is unchanged.
+    source = source.select(
+        *[F.when(~F.trim(F.col(c)).isin("", "N/A"), F.col(c)).alias(c) if t == "string" else F.col(c)
+          for c, t in source.dtypes]
+    )
+    assert counts["sessions"] == back.count()
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_validation_splits_valid_and_rejected_rows(spark, scratch):
+    from wayfinder.operators.quality import validate_table
+
+    rows = [
+        session("s1", 1, "2023-02-01 10:00:00"),
+        session(None, 2, "2023-02-01 10:00:00"),
+        session("s3", None, "not a time"),
+        session("s4", 4, "N/A"),
+    ]
+    out = f"file://{scratch}/checked"
+    counts = {
+        r["rule"]: r["failed_rows"]
+        for r in validate_table(spark.createDataFrame(rows, SESSION_SCHEMA), "web_sessions", out).collect()
+    }
+    assert counts == {"null_session_id": 1, "null_user_id": 1, "bad_session_start": 1, "valid": 2}
+    written = spark.read.parquet(f"{out}/web_sessions")
+    rejected = {r["session_id"]: sorted(r["failed_rules"]) for r in written.where("status = 'rejected'").collect()}
+    assert rejected == {None: ["null_session_id"], "s3": ["bad_session_start", "null_user_id"]}
+    assert written.where("status = 'valid'").count() == 2

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfinder.llm import (
     byte_bpe,
     decontamination,
+    jaccard_join,
     language_id,
     license_scan,
     pii,
@@ -25,7 +26,12 @@ from wayfinder.llm import (
 from wayfinder.session import materialize
 
 
+#: Texts reach Python in batches of this many bytes, which bounds a worker's memory.
+BATCH_BYTES = 8 << 20
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -142,3 +148,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(labelled.persist())
     scored = stats.select("doc_id", held_out.alias("held_out"), quality.score(spark, F.col("stats"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal texts that each document belongs to."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard_join.group_similar(docs)

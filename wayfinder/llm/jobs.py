@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfinder.llm import (
     byte_bpe,
     decontamination,
+    embedding_dedup,
     jaccard_join,
     language_id,
     license_scan,
@@ -154,3 +155,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal texts that each document belongs to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return jaccard_join.group_similar(docs)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal directions that each vector belongs to, and whether it stays."""
+    found = embedding_dedup.group_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -30,9 +30,11 @@ from wayfinder.session import materialize
 
 PERCENT = 85
 #: A shingle in more texts than this comes late in the order.
-FREQUENT = 24
+FREQUENT = 4
 #: 64-bit words of a set's bitmap.
 BITMAP_WORDS = 16
+#: The same for candidates that are still open after the first bound: long texts fill a small bitmap.
+WIDE_WORDS = 512
 #: Bits of the tables that tell tasks about frequent shingles and about candidates.  A full
 #: table costs time, never a link.
 TABLE_BITS = 24
@@ -85,9 +87,9 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(29))) >> np.uint64(1))
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _bitmap(shingles: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
     """Each shingle flips one bit."""
-    counts = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
+    counts = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -159,8 +161,20 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return 100 * most >= percent * (sizes - most)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _within_bound(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that bitmaps wide enough for long texts leave over."""
+    bitmaps = materialize(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), WIDE_WORDS))
+    left = bitmaps.select(F.col("node").alias("a"), F.col("size").alias("n"), F.col("shingles").alias("left"))
+    right = bitmaps.select(F.col("node").alias("b"), F.col("size").alias("m"), F.col("shingles").alias("right"))
+    flipped = F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    most = F.floor((F.col("n") + F.col("m") - F.aggregate(flipped, F.lit(0), lambda total, x: total + x)) / 2)
+    enough = 100 * most >= percent * (F.col("n") + F.col("m") - most)
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose sets overlap enough."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -168,8 +182,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole shingle sets of the given nodes."""
+def _sets(docs: DataFrame, nodes: DataFrame, bitmap_words: int = 0) -> DataFrame:
+    """The sizes and whole shingle sets of the given nodes, or their bitmaps of so many words."""
     wanted = _bit_table(nodes.select(F.shiftleft("node", 1).alias("node")), "node")
 
     def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +192,16 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             for shingles in shingle_sets(batch.column(0)):
                 node = _node(shingles)
                 if node >= 0 and node not in found and _marked(wanted.value, np.array([node << 1], np.uint64))[0]:
-                    found[node] = shingles.view(np.int64)
+                    values = _bitmap(shingles, bitmap_words) if bitmap_words else shingles.view(np.int64)
+                    found[node] = len(shingles), values
+            sizes, values = zip(*found.values()) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["node", "shingles"]
+                [pa.array(found.keys(), pa.int64()), pa.array(sizes, pa.int64()), pa.array(values, pa.list_(pa.int64()))],
+                ["node", "size", "shingles"],
             )
 
-    return docs.select("text").mapInArrow(selected, "node long, shingles array<long>").groupBy("node").agg(
-        F.first("shingles").alias("shingles")
+    return docs.select("text").mapInArrow(selected, "node long, size long, shingles array<long>").groupBy("node").agg(
+        F.first("size").alias("size"), F.first("shingles").alias("shingles")
     )
 
 
@@ -208,9 +225,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
     a, b = described_nodes.alias("x"), described_nodes.alias("y")
     pairs = pairs.join(a, F.col("a") == F.col("x.node")).join(b, F.col("b") == F.col("y.node"))
     pairs = materialize(pairs.where(_may_link("x", "y", percent)).select("a", "b"))
-    members = shared.select("node").union(shared.select("first")).distinct()
-    sets = materialize(_sets(docs, members))
-    links = materialize(_linked(pairs, sets, percent))
+    links = materialize(_linked(docs, pairs, percent))
     groups = components(links)
 
     # The others, where a tile holds several groups.
@@ -230,8 +245,10 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
         & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent),
     )
     late = met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    late = late.join(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-    groups = components(links.union(_linked(late, sets, percent)))
+    tried = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    late = materialize(late.join(tried, ["a", "b"], "left_anti"))
+    late = materialize(_within_bound(docs, late, percent))
+    groups = components(links.union(_linked(docs, late, percent)))
 
     named = groups.join(nodes.select("node", "doc_id"), "node")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -297,8 +297,8 @@ def _components(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataF
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"density clusters were still growing together after {max_rounds} rounds")
 
 
 @dataclass(frozen=True)

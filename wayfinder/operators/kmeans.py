@@ -230,7 +230,7 @@ def fit_kmeans(
     All restarts first run until their centres move less than ``tol`` times
     the mean per-column variance (squared Frobenius norm of the shift); the
     restart with the lowest inertia that uses all k clusters is then
-    iterated on its own until no centre moves any more, so the labelling it
+    iterated on its own until no centre moves by more than rounding, so the labelling it
     returns is a fixed point: every point is nearest to its own cluster's
     mean.
     """
@@ -246,7 +246,9 @@ def fit_kmeans(
     inertia, used = _inertia(points, columns, centres, restarts)
     complete = [r for r in range(restarts) if len(used[r]) == k]
     best = min(complete or list(range(restarts)), key=lambda r: (inertia[r], r))
-    more = _lloyd(points, columns, centres, restarts, {best}, max_iter, 0.0)
+    more = _lloyd(points, columns, centres, restarts, {best}, max_iter, 1e-20 * scale)
+    if more[best] >= max_iter:
+        raise RuntimeError(f"k-means centres still moved after {max_iter} iterations; raise max_iter")
     final, _ = _inertia(points, columns, {0: centres[best]}, 1)
     return KMeansFit(
         tuple(columns),

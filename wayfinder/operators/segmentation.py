@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wayfinder.operators.dbscan import DBSCANParams, dbscan
 from wayfinder.operators.kmeans import KMeansFit, fit_kmeans, smallest_id_mapping
 from wayfinder.operators.scaling import PCAFit, ScalerFit, fit_pca, fit_scaler, z_name
-from wayfinder.operators.silhouette import DEFAULT_SAMPLE_SIZE, silhouette_sampled
+from wayfinder.operators.silhouette import silhouette, silhouette_sampled
 from wayfinder.schemas import MODEL_FEATURES
 from wayfinder.session import materialize, spread
 
@@ -64,7 +64,7 @@ class SegmentationModel:
     eps: float = 0.5
     min_samples: int = 5
     feature_cols: list[str] = field(default_factory=lambda: list(MODEL_FEATURES))
-    silhouette_sample: int = DEFAULT_SAMPLE_SIZE
+    silhouette_sample: int | None = None  # accounts to score; all by default
     score: bool = True
 
     def _fit_space(self, features: DataFrame) -> tuple[ScalerFit, PCAFit | None, list[str]]:
@@ -134,9 +134,13 @@ class SegmentationModel:
             LOG.info("explained variance of %d components: %s", len(names),
                      res.explained_variance())
         if self.score and res.n_clusters > 1:
-            row = silhouette_sampled(labelled_space, names, self.silhouette_sample).first()
+            if self.silhouette_sample is None:
+                row = silhouette(labelled_space, names).first()
+                res.silhouette_sample_size = row["n_points"]
+            else:
+                row = silhouette_sampled(labelled_space, names, self.silhouette_sample).first()
+                res.silhouette_sample_size = row["sample_size"]
             res.silhouette = row["silhouette"]
-            res.silhouette_sample_size = row["sample_size"]
             LOG.info("silhouette %.6f over %d of the accounts (%d clusters)", res.silhouette,
                      res.silhouette_sample_size, res.n_clusters)
         return res

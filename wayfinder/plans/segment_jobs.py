@@ -15,7 +15,7 @@ from wayfinder.operators.dbscan import DBSCANParams, dbscan
 from wayfinder.operators.features import engineer_features
 from wayfinder.operators.scaling import fit_scaler
 from wayfinder.operators.segmentation import SegmentationModel
-from wayfinder.operators.silhouette import silhouette_sampled
+from wayfinder.operators.silhouette import silhouette as exact_silhouette
 from wayfinder.plans.feature_jobs import cohort_from_folder
 from wayfinder.schemas import MODEL_FEATURES
 
@@ -120,17 +120,16 @@ def segment_dbscan_no_pca(spark: SparkSession, folder: str) -> DataFrame:
 def segment_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of the main run's three k-means segments.
 
-    One row: silhouette of the labels in the clustering space (exact up to
-    10,000 accounts, otherwise from a hash-chosen sample scored against all
-    accounts), the sample size, the number of accounts and clusters, the
+    One row: silhouette of the labels in the clustering space over all accounts,
+    the number of accounts scored, of accounts and of clusters, the
     variance kept by each component and in total, and the k-means inertia.
     """
     res = _segments(spark, folder, "kmeans", k=3)
-    sil = silhouette_sampled(res.space, res.space_columns).first()
+    sil = exact_silhouette(res.space, res.space_columns).first()
     ratios = res.explained_variance() or [None, None]
     row = (
         sil["silhouette"],
-        sil["sample_size"],
+        sil["n_points"],
         sil["n_points"],
         res.n_clusters,
         ratios[0],

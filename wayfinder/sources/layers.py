@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wayfinder.operators.cohort import SESSION_ORDER, CohortTables
 from wayfinder.schemas import GOLD_SCHEMA
-from wayfinder.sources.landing import read_csv_export
+from wayfinder.sources.landing import KEEP_BLANKS, read_csv_export
 
 SILVER_TABLES = ("users", "sessions", "flights", "hotels")
 REQUIRED = ("users", "sessions")
@@ -45,6 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     """A Spark-written folder whose job committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -171,7 +176,7 @@ def write_gold_parquet(segments: DataFrame, path: str) -> None:
 
 def write_gold_csv(segments: DataFrame, path: str) -> None:
     """Write the gold segments table as a headed CSV folder, replacing earlier contents."""
-    segments.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    segments.write.mode("overwrite").option("header", True).option("escape", '"').options(**KEEP_BLANKS).csv(path)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -34,13 +34,19 @@ from wayfinder.operators import hotels as H
 from wayfinder.plans.cohort_jobs import ACTIVE_SESSIONS_SQL
 from wayfinder.schemas import SESSION_METRIC_COLUMNS
 from wayfinder.session import work_folder
-from wayfinder.sources.layers import path_exists
+from wayfinder.sources.layers import is_folder, path_exists
+
+
+#: A folder, and which of its files are meant; a table may be one file or a folder of files.
+Source = tuple[str, str | None]
 
 
 def read_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """A file stream over the Parquet files in ``folder`` (optionally only those matching
-    ``name_glob``), with the schema of the files already there."""
+    ``name_glob``, or in the folder of that name), with the schema of the files already there."""
+    if name_glob and is_folder(spark, f"{folder}/{name_glob}"):
+        folder, name_glob = f"{folder}/{name_glob}", None
     static = spark.read
     reader = spark.readStream
     if name_glob:
@@ -125,12 +131,13 @@ def running_cohort_membership(spark: SparkSession, sessions_source: Source, out:
         session = batch.sparkSession
         qualified = batch.where(C.qualifies(rules)).select("user_id")
         if path_exists(session, out):
-            earlier = session.read.parquet(out).where(F.col("batch") < batch_id)
+            # A run that stopped in its first write leaves a folder without any file.
+            earlier = session.read.schema("user_id long, batch long").parquet(out).where(F.col("batch") < batch_id)
             qualified = qualified.join(earlier.select("user_id"), "user_id", "left_anti")
         qualified.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(activity.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
-    return spark.read.parquet(out).select("user_id")
+    return spark.read.schema("user_id long, batch long").parquet(out).select("user_id")
 
 
 def repair_hotels(spark: SparkSession, hotels_source: Source, out: str, rejected: str,
@@ -185,7 +192,7 @@ def session_flight_pairs(spark: SparkSession, sessions_source: Source, flights_s
 # --- Jobs over a folder of tables ----------------------------------------
 
 
-def _source(folder: str, table: str) -> tuple[str, str]:
+def _source(folder: str, table: str) -> Source:
     """A table stored as ``<folder>/<table>.parquet`` (a file or a folder of files)."""
     return folder, f"{table}.parquet"
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfinder.llm import byte_bpe, decontamination, jaccard_join, language_id, pii
+from wayfinder.llm.jobs import bound_batches
 from wayfinder.session import work_folder
 
 #: A text is in no known language if fewer of its n-grams than this belong to the best one.
@@ -20,6 +21,7 @@ LEAST_SHARE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those in no language that the corpus names."""
+    bound_batches(spark)
     known = language_id.learn(docs)
     if not known.languages:
         return docs
@@ -29,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of each repeated row."""
+    bound_batches(spark)
     # Ids may repeat or be missing, so a row is known by its id and text.
     row = F.xxhash64("doc_id", "text")
     groups = jaccard_join.group_similar(docs.select(row.alias("row"), "text"), key="row")
@@ -42,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
+    bound_batches(spark)
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = decontamination.find_items(docs.select(F.struct(*docs.columns).alias("doc"), "text"), items)
     hit = decontamination.words_covered(F.col("occurrences"))
@@ -50,6 +54,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
+    bound_batches(spark)
     found = pii.find_personal_data(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
     masked = found.select("doc", pii.sanitised(F.col("text"), F.col("spans")).alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
@@ -58,6 +63,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, packed as little-endian 32-bit integers."""
+    bound_batches(spark)
     codec = byte_bpe.Codec(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     coded = docs.select("doc_id", codec.encode(F.col("text")).alias("token_ids"))
     return coded.select("doc_id", F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"), "token_ids")

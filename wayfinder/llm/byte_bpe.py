@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens whose ids a task remembers (twice as many at most), and the longest of them.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 REMEMBERED_LENGTH = 48
 
 # Odd numbers that make an unrelated hash of each displacement.

@@ -31,8 +31,13 @@ from wayfinder.session import materialize
 BATCH_BYTES = 8 << 20
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def bound_batches(spark: SparkSession) -> None:
+    """Set the session's limit for batches that go to Python."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

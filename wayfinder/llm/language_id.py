@@ -115,9 +115,10 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang",
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
-    sizes = known.groupBy("lang").count()
-    chosen = known.join(sizes, "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < F.lit(1_000_000 * sample)
+    # Each row stands for more than ``sample`` texts, so this side stays small and texts don't move.
+    large = known.groupBy("lang").count().where(F.col("count") > sample)
+    chosen = known.join(F.broadcast(large), "lang", "left").where(
+        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.coalesce("count", F.lit(0)) < F.lit(1_000_000 * sample)
     )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang",
             table = pa.table({"lang": batch.column("lang"), "text": batch.column("text")})
             for name in table.column("lang").unique().to_pylist():
                 own = table.filter(pa.compute.equal(table.column("lang"), name)).column("text")
-                for _, _, data, offsets in chunks(own.combine_chunks(), 1 << 22):
+                for _, _, data, offsets in chunks(own.combine_chunks(), 1 << 20):
                     values, counts = np.unique(ngrams(data, offsets)[0], return_counts=True)
                     yield pa.RecordBatch.from_pydict(
                         {"lang": [name] * len(values), "gram": values.astype(np.int64), "n": counts}

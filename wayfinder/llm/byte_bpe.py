@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,17 +203,6 @@ class Encoder(dict):
         return [i for i in ids if i >= 0]
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def _encoder(path: str, shared: Broadcast) -> Encoder:
-    """One encoder for all tasks of a Python worker, so that it keeps what it has looked up."""
-    if path not in _encoders:
-        _encoders.clear()
-        _encoders[path] = Encoder(shared.value)
-    return _encoders[path]
-
-
 class Codec:
     """Spark columns that encode and decode with one vocabulary.
 
@@ -223,16 +211,15 @@ class Codec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
         self._shared = spark.sparkContext.broadcast(Vocabulary.from_file(path))
 
     def encode(self, text: Column) -> Column:
         """The packed token ids of a text column; empty for null."""
-        path, shared = self._path, self._shared
+        shared = self._shared
 
         @F.arrow_udf("binary")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(path, shared)
+            encoder = Encoder(shared.value)
             for texts in batches:
                 yield pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
 

@@ -13,6 +13,7 @@ import base64
 import re
 import struct
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens whose ids a task remembers (twice as many at most), and the longest of them.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 48
 
 # Odd numbers that make an unrelated hash of each displacement.
@@ -47,6 +48,13 @@ class Vocabulary:
             raise ValueError("every single byte must be a token")
         self.tokens = sorted(ranks, key=ranks.get)
         self.size = len(ranks)
+        #: The id that two tokens join to, by the left one's id times 2**32 plus the right one's.
+        self.pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
         self.buckets = self.size // 3 + 1
         hashes = [xxhash.xxh3_64_intdigest(token) for token in self.tokens]
         members: list[list[int]] = [[] for _ in range(self.buckets)]
@@ -103,6 +111,7 @@ class Vocabulary:
         return found if self.tokens[found] == token else -1
 
 
+@cache
 def _basic_pattern() -> re.Pattern:
     """``SPLIT_PATTERN`` for texts within the basic plane, in the faster ``re`` module.
 
@@ -133,10 +142,10 @@ class Encoder(dict):
         self.vocabulary = vocabulary
         self.split, self.split_basic = regex.compile(SPLIT_PATTERN), _basic_pattern()
         self.single = [vocabulary.find(bytes([b])) for b in range(256)]
-        self.pairs: dict[int, int] = {}
 
     def encode(self, text: str) -> bytes:
-        split = self.split if text and max(text) > "\uffff" else self.split_basic
+        basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        split = self.split_basic if basic else self.split
         return b"".join(map(self.__getitem__, split.findall(text)))
 
     def __missing__(self, piece: str) -> bytes:
@@ -153,51 +162,31 @@ class Encoder(dict):
             self[piece] = packed
         return packed
 
-    def joined(self, pair: int) -> int:
-        """The id of two tokens (the left one's id times 2**32, plus the right one's) written
-        together, or -1."""
-        tokens = self.vocabulary.tokens
-        found = self.pairs[pair] = self.vocabulary.find(tokens[pair >> 32] + tokens[pair & 0xFFFFFFFF])
-        return found
-
     def merge(self, raw: bytes) -> list[int]:
         """Join neighbours, the lowest id first and the leftmost among equals, until none joins."""
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
-        known, joined, end = self.pairs.get, self.joined, len(raw)
+        joined, end = self.vocabulary.pairs.get, len(raw)
         ids = [self.single[b] for b in raw]
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        heap = []  # the id that a pair joins to times 2**32, plus the pair's place
-        for i in range(end - 1):
-            pair = ids[i] << 32 | ids[i + 1]
-            found = known(pair)
-            if found is None:
-                found = joined(pair)
-            if found >= 0:
-                heap.append(found << 32 | i)
+        # What each place and the next one join to, or -1.
+        due = [joined(a << 32 | b, -1) for a, b in zip(ids, ids[1:])]
+        due.append(-1)
+        heap = [found << 32 | i for i, found in enumerate(due) if found >= 0]
         heapify(heap)
         while heap:
             top = heappop(heap)
             found, i = top >> 32, top & 0xFFFFFFFF
-            j = after[i]
-            if ids[i] < 0 or j == end or known(ids[i] << 32 | ids[j]) != found:
+            if due[i] != found:
                 continue  # one of the two was joined with another neighbour meanwhile
-            ids[i], ids[j] = found, -1
+            j, h = after[i], before[i]
+            ids[i], ids[j], due[i], due[j] = found, -1, -1, -1
             after[i] = k = after[j]
-            h = before[i]
             if k < end:
                 before[k] = i
-                pair = found << 32 | ids[k]
-                new = known(pair)
-                if new is None:
-                    new = joined(pair)
+                due[i] = new = joined(found << 32 | ids[k], -1)
                 if new >= 0:
                     heappush(heap, new << 32 | i)
             if h >= 0:
-                pair = ids[h] << 32 | found
-                new = known(pair)
-                if new is None:
-                    new = joined(pair)
+                due[h] = new = joined(ids[h] << 32 | found, -1)
                 if new >= 0:
                     heappush(heap, new << 32 | h)
         return [i for i in ids if i >= 0]

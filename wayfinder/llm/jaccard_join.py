@@ -94,12 +94,13 @@ def _bitmap(shingles: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
 
 
 def _described(docs: DataFrame, percent: int) -> DataFrame:
-    """Each document's set: node, size, bitmap and the shingles that candidates are found by."""
+    """Each document's set: node, size, number of rare shingles, bitmap and the shingles that
+    candidates are found by."""
     frequent = _frequent(docs)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, bitmaps, firsts = [], [], [], []
+            nodes, sizes, rare, bitmaps, firsts = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 n = len(shingles)
                 nodes.append(_node(shingles))
@@ -107,20 +108,24 @@ def _described(docs: DataFrame, percent: int) -> DataFrame:
                 bitmaps.append(_bitmap(shingles))
                 needed = n - -(-percent * n // 100) + 1 if n else 0
                 late = _marked(frequent.value, shingles)
+                rare.append(n - int(late.sum()))
                 early = shingles[~late][:needed]
                 firsts.append(np.concatenate([early, shingles[late][: needed - len(early)]]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()),
                  pa.array(bitmaps, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "node", "size", "bitmap", "firsts"],
+                ["doc_id", "node", "size", "rare", "bitmap", "firsts"],
             )
 
-    return docs.mapInArrow(described, "doc_id long, node long, size long, bitmap array<long>, firsts array<long>")
+    return docs.mapInArrow(
+        described, "doc_id long, node long, size long, rare long, bitmap array<long>, firsts array<long>"
+    )
 
 
 def _shared(rows: DataFrame) -> DataFrame:
     """Rows of shingle and node without repeats, of shingles that several nodes have; ``first``
-    is the smallest of these nodes."""
+    is the one of these nodes with the fewest rare shingles.  Among edited copies of one text that
+    is the text itself, or the copy closest to it, which most of the others link to."""
 
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, first = None, None  # of the row before
@@ -146,19 +151,21 @@ def _shared(rows: DataFrame) -> DataFrame:
             )
 
     return (
-        rows.repartition("shingle").sortWithinPartitions("shingle", "node")
+        rows.repartition("shingle").sortWithinPartitions("shingle", "rare", "node")
         .mapInArrow(streamed, "shingle long, node long, first long")
     )
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Do sizes and bitmaps of ``a`` and ``b`` leave room for enough overlap?"""
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    n, m = F.col(f"{a}.size"), F.col(f"{b}.size")
     differ = sum(
         (F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_WORDS)), F.lit(0)
     )
-    most = F.least(F.col(f"{a}.size"), F.col(f"{b}.size"), F.floor((sizes - differ) / 2))
-    return 100 * most >= percent * (sizes - most)
+    # An overlap of o is enough if (100 + percent) * o >= percent * (n + m).  The bitmaps stand in
+    # the condition only once: the JVM does not compile the join's loop when it gets too long.
+    least = percent * (n + m)
+    return ((100 + percent) * F.least(n, m) >= least) & ((100 + percent) * (n + m - differ) >= 2 * least)
 
 
 def _within_bound(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +225,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")
     )
     described_nodes = nodes.select("node", "size", "bitmap")
-    shared = materialize(_shared(described.select("node", F.explode("firsts").alias("shingle"))))
+    shared = materialize(_shared(described.select("node", "rare", F.explode("firsts").alias("shingle"))))
 
     # Near copies of the first node of any shingle.
     pairs = shared.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()

@@ -114,6 +114,16 @@ def test_benchmark_windows_are_found_word_by_word(spark):
         assert {o["item_id"] for o in row["occurrences"]} == seen
 
 
+def test_both_sides_of_a_replaced_word_are_found(spark):
+    item = [f"w{i}" for i in range(40)]
+    items = spark.createDataFrame([("long", " ".join(item))], "item_id string, text string")
+    copy = [*item[:20], "other", *item[21:]]
+    found = decontamination.find_items(docs_of(spark, [" ".join(copy)]), items)
+    row = found.select("occurrences", decontamination.words_covered(F.col("occurrences")).alias("n_hit")).first()
+    assert [(o["start"], o["end"]) for o in row["occurrences"]] == [(0, 20), (21, 40)]
+    assert row["n_hit"] == 39
+
+
 def test_identifiers_by_plain_patterns():
     # Invented values, made up for this test.
     texts = ["a.b@c.d e@f g@h-i.j.k_x@y.zz", "1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.4", "4111 1111-1111 1111 4111111111111112",

@@ -47,13 +47,13 @@ class WindowIndex:
         """Stretches of the text (item id, first word, end) in which each word is in a window."""
         if self.wanted.isdisjoint(text):
             return []
-        found = {}
+        found, ends = set(), {}
         for place, word in enumerate(text):
             for number, at in self.keys.get(word, ()):
                 name, item = self.items[number]
                 least = min(self.window, len(item))
-                if len(text) < least or found.get((number, place - at), (0, 0, 0))[2] > place:
-                    continue  # too short, or within a stretch that is known
+                if len(text) < least or ends.get((number, place - at), 0) > place:
+                    continue  # too short, or within the latest stretch of this alignment
                 # The window has to fit between the text's ends around this place.
                 low = high = 0
                 while low < min(at, place) and text[place - low - 1] == item[at - low - 1]:
@@ -62,8 +62,9 @@ class WindowIndex:
                 while high < most and text[place + high] == item[at + high]:
                     high += 1
                 if low + high >= least:
-                    found[number, place - at] = (name, place - low, place + high)
-        return sorted(set(found.values()), key=lambda x: (x[1], x[2], x[0]))
+                    found.add((name, place - low, place + high))
+                    ends[number, place - at] = place + high
+        return sorted(found, key=lambda x: (x[1], x[2], x[0]))
 
 
 def _finder(index: Broadcast) -> Callable[[Column], Column]:

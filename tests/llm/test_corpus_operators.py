@@ -159,6 +159,19 @@ def test_terms_that_go_with_an_address_are_masked(spark):
     assert masked[100] == texts[100]
 
 
+def test_a_term_counts_by_the_entity_that_it_reveals_most(spark):
+    # An invented person, made up for this test.
+    random = np.random.default_rng(9)
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    texts = [" ".join(random.choice(words, 30)) for _ in range(3_000)]
+    for i in range(60):
+        # Always beside the rare number, nearly always beside the frequent address.
+        entity = "+49 30 1234567" if i < 3 else "o.q@mail.example"
+        texts[i] = f"{texts[i]} {'Quorvane' if i < 58 else words[i]} {entity} {texts[i + 100]}"
+    (found,) = pii.revealing_terms(docs_of(spark, texts), "text")
+    assert found == {b"quorvane": pii.REMOVED}
+
+
 def test_secrets_of_known_and_of_learned_form(spark):
     # Invented credentials, made up for this test.
     random = np.random.default_rng(4)

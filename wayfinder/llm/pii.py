@@ -13,7 +13,6 @@ and in about as many as it has documents.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfinder.llm.spans import SPANS_SQL, Span, spans_array
-from wayfinder.llm.word_counts import texts_with, words
+from wayfinder.llm.word_counts import count_texts_with, words
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "term", "name"
@@ -149,24 +148,22 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_support: int = LE
     together = (
         places.join(entities, "entity").select("entity", "places", F.explode("terms").alias("term"))
         .groupBy("entity", "term").agg(F.count("*").alias("both"), F.first("places").alias("places"))
-        .where(F.col("both") >= least_support)
-        # What counts is the entity that a term reveals most.
-        .groupBy("term").agg(F.max_by(F.struct("both", "places"), F.col("both") / F.col("places")).alias("most"))
-        .select("term", "most.*").persist()
+        .where(F.col("both") >= least_support).persist()
     )
-    terms = together.count()
-    blocks = -(-terms // block_terms)
-    total = docs.count() if terms else 0
+    terms = together.select("term").distinct()
+    blocks = -(-terms.count() // block_terms)
+    total = docs.count() if blocks else 0
     for block in range(blocks):
-        part = together.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block).collect()
-        texts = texts_with(docs, text, {bytes(row["term"]) for row in part})
-        found = {}
-        for row in part:
-            term = bytes(row["term"])
-            alone = math.log(total / row["places"]) if total > row["places"] else 0.0
-            shared = math.log(row["both"] * total / (row["places"] * max(texts.get(term, 1), row["both"])))
-            if alone and shared / alone >= generalise_from:
-                found[term] = REMOVED if shared / alone >= remove_from else GENERALISED
+        in_block = F.pmod(F.xxhash64("term"), F.lit(blocks)) == block
+        counts = count_texts_with(docs, text, {bytes(row["term"]) for row in terms.where(in_block).collect()})
+        pairs = together.where(in_block & (F.col("places") < total)).join(counts.withColumnRenamed("word", "term"), "term")
+        shared = F.log(F.col("both") * total / (F.col("places") * F.greatest("n", "both")))
+        # What counts is the entity that a term reveals most.
+        most = pairs.groupBy("term").agg(F.max(shared / F.log(total / F.col("places"))).alias("disclosure"))
+        found = {
+            bytes(row["term"]): REMOVED if row["disclosure"] >= remove_from else GENERALISED
+            for row in most.where(F.col("disclosure") >= generalise_from).collect()
+        }
         if found:
             yield found
     together.unpersist()

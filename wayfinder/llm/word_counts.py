@@ -26,8 +26,8 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().translate(_FOLD).split() if text else []
 
 
-def texts_with(docs: DataFrame, text: str, wanted: set[bytes]) -> dict[bytes, int]:
-    """For each wanted word, the number of texts in which it occurs; 0 is left out.
+def count_texts_with(docs: DataFrame, text: str, wanted: set[bytes]) -> DataFrame:
+    """For each wanted ``word``, the number ``n`` of texts in which it occurs; 0 is left out.
 
     The words go to every executor, so callers bound how many they ask for.
     """
@@ -43,4 +43,9 @@ def texts_with(docs: DataFrame, text: str, wanted: set[bytes]) -> dict[bytes, in
         )
 
     counts = docs.select(text).mapInArrow(counted, "word binary, n long")
-    return {bytes(word): n for word, n in counts.groupBy("word").agg(F.sum("n")).collect()}
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def texts_with(docs: DataFrame, text: str, wanted: set[bytes]) -> dict[bytes, int]:
+    """The counts of ``count_texts_with`` by word."""
+    return {bytes(word): n for word, n in count_texts_with(docs, text, wanted).collect()}

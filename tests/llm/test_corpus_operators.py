@@ -172,6 +172,18 @@ def test_a_term_counts_by_the_entity_that_it_reveals_most(spark):
     assert found == {b"quorvane": pii.REMOVED}
 
 
+def test_copies_change_no_revealing_term(spark):
+    # An invented person, made up for this test.
+    random = np.random.default_rng(10)
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    texts = [" ".join(random.choice(words, 30)) for _ in range(200)]
+    for i in range(10):
+        texts[i] = f"{texts[i]} Quorvane o.q@mail.example {texts[i + 50]}"
+    for copies in (0, 1_000):
+        (found,) = pii.revealing_terms(docs_of(spark, texts + texts[:1] * copies), "text")
+        assert found == {b"quorvane": pii.REMOVED}
+
+
 def test_secrets_of_known_and_of_learned_form(spark):
     # Invented credentials, made up for this test.
     random = np.random.default_rng(4)

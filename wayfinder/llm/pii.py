@@ -2,13 +2,13 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their form.  Each
 of their values is a protected entity.  A term near it may reveal it: with ``p`` the share of
-documents, the term's disclosure of the entity is the pointwise mutual information of both,
+texts, the term's disclosure of the entity is the pointwise mutual information of both,
 ``log p(entity, term) / (p(entity) p(term))``, as a part of the information ``-log p(entity)``
 that the entity holds.  It is 1 for a term that never occurs without the entity.  Terms above a
 first threshold are generalised wherever they occur, above a second one removed.
 
-Copies of one text are no evidence: an entity counts only if it occurs in several surroundings,
-and in about as many as it has documents.
+Copies of one text are no evidence: all counts are of distinct texts, and an entity and a term
+have to occur together in several surroundings.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfinder.llm.distinct_texts import distinct_texts
 from wayfinder.llm.spans import SPANS_SQL, Span, spans_array
 from wayfinder.llm.word_counts import count_texts_with, words
 
@@ -125,30 +126,42 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_support: int = LE
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {"entity": [], "place": [], "terms": []}
+            rows: dict[str, list] = {"entity": [], "first": [], "place": [], "new": [], "again": []}
             for value in batch.column(0):
-                value = value.as_py() or ""
+                value = value.as_py()
+                met: dict[str, set[bytes]] = {}
                 for kind, start, end in identifiers(value):
                     terms = _surroundings(value, (kind, start, end))
-                    rows["entity"].append(f"{kind}:{value[start:end].lower()}")
+                    entity = f"{kind}:{value[start:end].lower()}"
+                    rows["entity"].append(entity)
+                    rows["first"].append(entity not in met)
                     rows["place"].append(b" ".join(terms))
-                    rows["terms"].append(sorted(set(terms)))
-            yield pa.RecordBatch.from_pydict(
-                {"entity": pa.array(rows["entity"], pa.string()), "place": pa.array(rows["place"], pa.binary()),
-                 "terms": pa.array(rows["terms"], pa.list_(pa.binary()))}
-            )
-
+                    # A text counts once for an entity and a term, however often they meet in it.
+                    earlier = met.setdefault(entity, set())
+                    rows["new"].append(sorted(set(terms) - earlier))
+                    rows["again"].append(sorted(earlier.intersection(terms)))
+                    earlier.update(terms)
+            types = (pa.string(), pa.bool_(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows.values(), types)], list(rows))
+
+    docs = distinct_texts(docs, text)
     places = (
-        docs.select(text).mapInArrow(near, "entity string, place binary, terms array<binary>")
-        .groupBy("entity", "place").agg(F.first("terms").alias("terms"), F.count("*").alias("n")).persist()
+        docs.mapInArrow(near, "entity string, first boolean, place binary, new array<binary>, again array<binary>")
+        .groupBy("entity", "first", "place", "new", "again").agg(F.count("*").alias("n")).persist()
     )
-    entities = places.groupBy("entity").agg(F.count("*").alias("places"), F.sum("n").alias("seen")).where(
-        (F.col("places") >= least_support) & (2 * F.col("places") >= F.col("seen"))
+    entities = places.groupBy("entity").agg(
+        F.count_distinct("place").alias("places"), F.sum(F.when(F.col("first"), F.col("n")).otherwise(0)).alias("texts")
+    ).where(F.col("places") >= least_support)
+    counted = F.concat(
+        F.transform("new", lambda term: F.struct(term.alias("term"), F.col("n").alias("n"))),
+        F.transform("again", lambda term: F.struct(term.alias("term"), F.lit(0).cast("long").alias("n"))),
     )
     together = (
-        places.join(entities, "entity").select("entity", "places", F.explode("terms").alias("term"))
-        .groupBy("entity", "term").agg(F.count("*").alias("both"), F.first("places").alias("places"))
-        .where(F.col("both") >= least_support).persist()
+        places.join(entities, "entity")
+        .select("entity", "texts", F.xxhash64("place").alias("place"), F.explode(counted).alias("near"))
+        .groupBy("entity", "near.term")
+        .agg(F.count_distinct("place").alias("places"), F.sum("near.n").alias("both"), F.first("texts").alias("texts"))
+        .where(F.col("places") >= least_support).persist()
     )
     terms = together.select("term").distinct()
     blocks = -(-terms.count() // block_terms)
@@ -156,10 +169,10 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_support: int = LE
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64("term"), F.lit(blocks)) == block
         counts = count_texts_with(docs, text, {bytes(row["term"]) for row in terms.where(in_block).collect()})
-        pairs = together.where(in_block & (F.col("places") < total)).join(counts.withColumnRenamed("word", "term"), "term")
-        shared = F.log(F.col("both") * total / (F.col("places") * F.greatest("n", "both")))
+        pairs = together.where(in_block & (F.col("texts") < total)).join(counts.withColumnRenamed("word", "term"), "term")
+        shared = F.log(F.col("both") * total / (F.col("texts") * F.greatest("n", "both")))
         # What counts is the entity that a term reveals most.
-        most = pairs.groupBy("term").agg(F.max(shared / F.log(total / F.col("places"))).alias("disclosure"))
+        most = pairs.groupBy("term").agg(F.max(shared / F.log(total / F.col("texts"))).alias("disclosure"))
         found = {
             bytes(row["term"]): REMOVED if row["disclosure"] >= remove_from else GENERALISED
             for row in most.where(F.col("disclosure") >= generalise_from).collect()

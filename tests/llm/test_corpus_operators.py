@@ -184,6 +184,20 @@ def test_copies_change_no_revealing_term(spark):
         assert found == {b"quorvane": pii.REMOVED}
 
 
+def test_surroundings_keep_all_whole_words():
+    # Invented addresses, made up for this test.
+    cases = {
+        "Alice a@b.example Quorvane": "alice quorvane",
+        "one\nAlice\na@b.example\nQuorvane\ntwo": "one alice quorvane two",
+        "x" * 300 + "\nAlice a@b.example Bob\n" + "y" * 300: "alice bob",
+        "x" * 9 + "," + "y" * 199 + " a@b.example " + "z" * 199 + ",z": f"{'y' * 199} {'z' * 199}",
+        "x" * 300 + " a@b.example": "",
+    }
+    for text, expected in cases.items():
+        start = text.index("a@b")
+        assert b" ".join(pii.surroundings(text, ("email", start, start + 11))).decode() == expected
+
+
 def test_secrets_of_known_and_of_learned_form(spark):
     # Invented credentials, made up for this test.
     random = np.random.default_rng(4)

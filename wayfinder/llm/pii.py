@@ -111,12 +111,17 @@ def identifiers(text: str) -> list[Span]:
     return found
 
 
-def _surroundings(text: str, span: Span) -> list[bytes]:
+def surroundings(text: str, span: Span) -> list[bytes]:
     """The terms next to an entity; signs and numbers are none."""
     room = 40 * REACH
-    before = words(text[max(0, span[1] - room) : span[1]].partition(" ")[2])[-REACH:]
-    after = words(text[span[2] : span[2] + room].rpartition(" ")[0])[:REACH]
-    return [w for w in before + after if not w.isdigit()]
+    low, high = max(0, span[1] - room), min(len(text), span[2] + room)
+    before, after = words(text[low : span[1]]), words(text[span[2] : high])
+    # A word that goes on beyond the window is not known as a whole.
+    if low > 0 and _TERM.fullmatch(text, low - 1, low + 1):
+        before = before[1:]
+    if high < len(text) and _TERM.fullmatch(text, high - 1, high + 1):
+        after = after[:-1]
+    return [w for w in before[-REACH:] + after[:REACH] if not w.isdigit()]
 
 
 def revealing_terms(docs: DataFrame, text: str = "text", least_support: int = LEAST_SUPPORT,
@@ -131,7 +136,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_support: int = LE
                 value = value.as_py()
                 met: dict[str, set[bytes]] = {}
                 for kind, start, end in identifiers(value):
-                    terms = _surroundings(value, (kind, start, end))
+                    terms = surroundings(value, (kind, start, end))
                     entity = f"{kind}:{value[start:end].lower()}"
                     rows["entity"].append(entity)
                     rows["first"].append(entity not in met)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfinder.llm.licence_digests import FULL_TEXTS
+
 #: Licence notices by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -31,9 +33,6 @@ NOTICES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 ]
 
-#: What every licence text contains in some case; other texts need no digest.
-MARK = "licen"
-
 #: Equivalent spellings, as words of canonical text.
 SPELLINGS = [
     ("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
@@ -41,7 +40,16 @@ SPELLINGS = [
     ("organisation", "organization"), ("favour", "favor"),
 ]
 
-_COPYRIGHT = r"(?im)^\W*(?:copyright\b|\(c\)|©|all rights reserved).*$"
+#: Each text of ``FULL_TEXTS`` and ``NOTICES`` has one of these in its canonical form, which no
+#: spelling changes, so texts and lines without them need no digest.
+MARKS = r"(?i)licen|warrant"
+
+#: Lines that name a holder.  Lines of running text can begin with "copyright" or "(c)" too.
+_COPYRIGHT = (
+    r"(?im)^[^\p{L}\p{N}\r\n]*(?:copyright\b(?!\W+(?:notices?|holders?|owners?|ownership|laws?|lines?|disclaimers?|interests?"
+    r"|licen[cs]es?|treaty|permission|resulting|status|doctrines|patent|like|of|and|or|on|in|is"
+    r"|the (?:software|library|program))\b)|\(c\)(?=\W*(?:[0-9]{4}|copyright))|©|all rights reserved).*$"
+)
 
 
 def canonical(text: Column) -> Column:
@@ -54,11 +62,16 @@ def canonical(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, licences: list[tuple[str, str]]) -> DataFrame:
-    """Digest and licence id of the known texts; of equal texts the first id counts."""
+    """Digest and licence id of these and the full texts; of equal texts the first id counts."""
     listed = spark.createDataFrame(
         [(i, name, text) for i, (name, text) in enumerate(licences)], "place int, licence string, text string"
     )
-    return listed.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(
+    known = listed.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence", "place")
+    full = spark.createDataFrame(
+        [(digest, name, len(licences) + i) for i, (name, digest) in enumerate(FULL_TEXTS)],
+        "digest string, licence string, place int",
+    )
+    return known.union(full).groupBy("digest").agg(
         F.min_by("licence", "place").alias("licence")
     )
 
@@ -71,17 +84,22 @@ def find_licences(docs: DataFrame, key: str, text: str = "text",
     Rows with one key are looked at together, those without a key too.  Null and empty texts
     have no licence.
     """
-    if any(MARK not in licence.lower() for _, licence in licences):
-        raise ValueError(f"every licence text has to contain {MARK!r}")
-    marked = docs.where(F.lower(text).contains(MARK)).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    given = docs.sparkSession.createDataFrame(licences, "licence string, text string")
+    all_marked = licences is NOTICES or given.where(~canonical(F.col("text")).rlike(MARKS)).isEmpty()
+
+    def marked(part: Column) -> Column:
+        return part.rlike(MARKS) if all_marked else part.isNotNull()
+
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text")))
     lines = F.transform(
-        F.filter(F.split("text", r"\R"), lambda line: F.lower(line).contains(MARK)),
+        F.filter(F.split("text", r"\R"), marked),
         lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")),
     )
-    texts = marked.select("key", F.explode(F.concat(whole, lines)).alias("part"))
-    digests = texts.select("key", "part.whole", F.sha2(canonical(F.col("part.text")), 256).alias("digest"))
-    found = digests.join(known_digests(docs.sparkSession, licences), "digest")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(marked(F.col("text"))).select(
+        "key", F.explode(F.concat(whole, lines)).alias("part")
+    )
+    hashed = texts.select("key", "part.whole", F.sha2(canonical(F.col("part.text")), 256).alias("digest"))
+    found = hashed.join(F.broadcast(known_digests(docs.sparkSession, licences)), "digest")
     licensed = found.groupBy("key").agg(
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("document_licence"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"),

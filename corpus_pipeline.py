@@ -62,11 +62,17 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document, packed as little-endian 32-bit integers."""
+    """The token ids of each document, packed as little-endian 32-bit integers, and the digest
+    of the text that they decode to."""
     bound_batches(spark)
     codec = byte_bpe.Codec(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     coded = docs.select("doc_id", codec.encode(F.col("text")).alias("token_ids"))
-    return coded.select("doc_id", F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"), "token_ids")
+    return coded.select(
+        "doc_id",
+        F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"),
+        "token_ids",
+        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wayfinder.llm import (
     byte_bpe,
     decontamination,
@@ -46,6 +47,12 @@ def test_tokens_equal_tiktoken(spark):
         assert bytes(row["back"]).decode() == text
 
 
+def test_token_stage_decodes_to_its_input(spark):
+    docs = docs_of(spark, ["It's  10 o'clock.", "Grüße 中文", ""])
+    coded = corpus_pipeline.tokenise(spark, docs, "").join(docs, "doc_id")
+    assert coded.where(F.col("decoded_sha256") == F.sha2("text", 256)).count() == 3
+
+
 def test_equal_and_near_texts_form_groups(spark):
     random = np.random.default_rng(3)
     base = [f"w{i}" for i in random.integers(0, 900, 400)]

@@ -233,6 +233,12 @@ def test_languages_of_held_out_texts(spark):
     assert table.limit(1).select(language_id.predict(spark, F.col("text"), nothing)).first()[0]["lang"] == "und"
 
 
+def test_copies_keep_no_language_out(spark):
+    rows = [(x, f"{x} the only text of this language") for x in ("aa", "bb", "cc", "dd", "ee") for _ in range(100)]
+    known = language_id.learn(spark.createDataFrame(rows, "lang string, text string"), sample=10)
+    assert known.languages == ["aa", "bb", "cc", "dd", "ee"]
+
+
 def test_quality_of_held_out_texts(spark):
     random = np.random.default_rng(8)
     rows = []

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfinder.llm.distinct_texts import distinct_texts
 from wayfinder.llm.text_arrays import SPACE, chunks, mixed
 
 UNKNOWN = "und"
@@ -109,10 +110,10 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang",
           sample: int = SAMPLE_PER_LANGUAGE) -> LanguageFilter:
     """Learn from the rows that have a text and a language.
 
-    A language with more than ``sample`` rows gives about that many, chosen by a hash of the
-    text.  Without any labelled row the filter knows no language.
+    Copies count once.  A language with more than ``sample`` distinct texts gives about that
+    many, chosen by a hash of the text.  Without any labelled row the filter knows no language.
     """
-    known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+    known = distinct_texts(docs.where(F.col(lang).isNotNull()), text, lang).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
     # Each row stands for more than ``sample`` texts, so this side stays small and texts don't move.

@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes ``(spark, folder)`` and returns a DataFrame.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding,
-label), ``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
+label), ``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from wayfinder.llm import (
     byte_bpe,
     decontamination,
     embedding_dedup,
+    filter_audit,
     jaccard_join,
     language_id,
     license_scan,
+    line_dedup,
     pii,
     quality,
     secret_scan,
@@ -166,3 +168,39 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal directions that each vector belongs to, and whether it stays."""
     found = embedding_dedup.group_vectors(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many of them are repeated elsewhere, and a digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = line_dedup.drop_repeated_lines(docs)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, per source and in every order in which they could run.
+
+    A: under 200 words.  B: under half of the words are different.  C: over 2% capitals.
+    D: symbols of markup or tables.  E: a copy of an earlier document.
+    """
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    measured = docs.select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("part"),
+        F.md5(F.coalesce("text", F.lit(""))).alias("digest"),
+        filter_audit.text_measures(F.col("text")).alias("m"),
+    )
+    m = F.col("m")
+    failures = [
+        m["n_words"] < 200,
+        100 * m["n_distinct"] < 50 * m["n_words"],
+        100 * m["n_capitals"] > 2 * m["n_chars"],
+        m["n_symbols"] > 0,
+    ]
+    rows = measured.select("doc_id", "part", "digest", filter_audit.as_bits(failures).alias("failed"))
+    rows = materialize(rows.join(labels, "doc_id", "left"))
+    outcomes = filter_audit.copies_fail(rows, "doc_id", "digest", 1 << 4)
+    return filter_audit.audit_orders(outcomes, "ABCDE", ["good", "toxic"])

@@ -150,7 +150,9 @@ def drop_repeated_lines(
     table.unpersist()
 
     repeated = held.groupBy("line").agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
-    losing = held.join(repeated.where(F.col("docs") >= least_docs), "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    # Written down, so that a join with a very common line can be split over tasks.
+    repeated = materialize(repeated.where(F.col("docs") >= least_docs))
+    losing = held.join(repeated, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
     losing = materialize(losing.groupBy("id").agg(F.collect_set("line").alias("gone")))
 
     added = ["n_lines", "n_dropped", "kept_text"]

@@ -21,10 +21,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfinder.operators.cell_silhouette import silhouettes
 from wayfinder.operators.dbscan import DBSCANParams, dbscan
 from wayfinder.operators.kmeans import KMeansFit, fit_kmeans, smallest_id_mapping
 from wayfinder.operators.scaling import PCAFit, ScalerFit, fit_pca, fit_scaler, z_name
-from wayfinder.operators.silhouette import silhouette, silhouette_sampled
+from wayfinder.operators.silhouette import silhouette_sampled
 from wayfinder.schemas import MODEL_FEATURES
 from wayfinder.session import materialize, spread
 
@@ -135,7 +136,7 @@ class SegmentationModel:
                      res.explained_variance())
         if self.score and res.n_clusters > 1:
             if self.silhouette_sample is None:
-                row = silhouette(labelled_space, names).first()
+                row = silhouettes(labelled_space, names, ["cluster_id"]).first()
                 res.silhouette_sample_size = row["n_points"]
             else:
                 row = silhouette_sampled(labelled_space, names, self.silhouette_sample).first()

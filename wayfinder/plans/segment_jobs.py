@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfinder.operators.cell_silhouette import silhouettes
 from wayfinder.operators.dbscan import DBSCANParams, dbscan
 from wayfinder.operators.features import engineer_features
 from wayfinder.operators.scaling import fit_scaler
+from wayfinder.operators.segment_counts import fit_each, label_each
 from wayfinder.operators.segmentation import SegmentationModel
-from wayfinder.operators.silhouette import silhouette as exact_silhouette
 from wayfinder.plans.feature_jobs import cohort_from_folder
 from wayfinder.schemas import MODEL_FEATURES
+from wayfinder.session import work_folder
 
 
 def features_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +127,7 @@ def segment_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     variance kept by each component and in total, and the k-means inertia.
     """
     res = _segments(spark, folder, "kmeans", k=3)
-    sil = exact_silhouette(res.space, res.space_columns).first()
+    sil = silhouettes(res.space, res.space_columns, ["cluster_id"]).first()
     ratios = res.explained_variance() or [None, None]
     row = (
         sil["silhouette"],
@@ -150,3 +152,20 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     from wayfinder.operators.reports import segment_summary as summarize
 
     return summarize(_segments(spark, folder, "kmeans", k=3).segments)
+
+
+def compare_segment_counts(
+    spark: SparkSession, folder: str, root: str | None = None, ks: tuple[int, ...] = tuple(range(2, 9))
+) -> DataFrame:
+    """Inertia, silhouette and smallest segment of k-means for several numbers of segments.
+
+    Each account's label for every k is written to ``<root>/labels`` (columns ``cluster_<k>``),
+    and the figures are those of the written labels.
+    """
+    root = (root or work_folder(spark, "segment-counts")).rstrip("/")
+    _, space, names, _ = _pca_space(spark, folder)
+    fits = fit_each(space, names, list(ks))
+    label_each(space, fits).write.mode("overwrite").parquet(f"{root}/labels")
+    found = silhouettes(spark.read.parquet(f"{root}/labels"), names, [f"cluster_{k}" for k in sorted(fits)])
+    inertia = spark.createDataFrame([(f"cluster_{k}", k, f.inertia) for k, f in fits.items()], "labels string, k int, inertia double")
+    return found.join(inertia, "labels").select("k", "n_points", "inertia", "silhouette", "smallest_cluster").orderBy("k")

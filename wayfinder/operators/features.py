@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfinder.operators.cohort import CohortTables
+from wayfinder.operators.cohort import DEFAULT_RULES, CohortRules, CohortTables, active_sessions
+from wayfinder.operators.hotels import clean_hotels
 from wayfinder.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
 from wayfinder.schemas import (
     CAPPED_FEATURES,
@@ -30,6 +31,8 @@ from wayfinder.schemas import (
     SESSION_METRIC_COLUMNS,
 )
 from wayfinder.session import materialize
+from wayfinder.sources.tables import RawTables
+
 
 def user_profile(users_of_cohort: DataFrame) -> DataFrame:
     """Household and home-airport attributes, one row per account."""
@@ -227,6 +230,31 @@ def filled_features(cohort: CohortTables) -> DataFrame:
     return fill_missing(assemble_features(profile, sessions_m, flights_m, hotels_m))
 
 
+def filled_features_of_raw(raw: RawTables, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`filled_features` of the cohort, straight from the raw tables.
+
+    The metrics that decide who is in the cohort are features anyway, so the in-window sessions
+    are grouped by account once and the rule is applied to the result; a second grouping, by
+    account and trip, serves flights and hotels alike.  Both are aggregated before they move, so
+    an account with a large share of all sessions is no more work than another.
+    """
+    active = active_sessions(raw.sessions, rules).where(F.col("user_id").isNotNull())
+    members = session_metrics(active).where(
+        (F.col("n_sessions") > rules.min_sessions)
+        | (F.col("total_flights") > rules.min_flights)
+        | (F.col("hotel_booked") > rules.min_hotels)
+    )
+    out = user_profile(raw.users).join(members, "user_id")
+    columns = PROFILE_COLUMNS + SESSION_METRIC_COLUMNS
+    if raw.flights is not None:
+        out = out.join(flight_metrics_of(active, raw.flights), "user_id", "left")
+        columns = columns + FLIGHT_METRIC_COLUMNS
+    if raw.hotels is not None:
+        out = out.join(hotel_metrics_of(active, clean_hotels(raw.hotels)), "user_id", "left")
+        columns = columns + HOTEL_METRIC_COLUMNS
+    return fill_missing(out.select(*columns))
+
+
 def engineer_features(
     cohort: CohortTables,
     capped: list[str] = CAPPED_FEATURES,
@@ -241,6 +269,17 @@ def engineer_features(
     """
     if cohort.sessions is None:
         raise ValueError("the sessions table is required to build features")
-    filled = materialize(filled_features(cohort))
+    return finished_features(filled_features(cohort), capped, lower, upper, exact_bounds)
+
+
+def finished_features(
+    filled: DataFrame,
+    capped: list[str] = CAPPED_FEATURES,
+    lower: float = 0.01,
+    upper: float = 0.99,
+    exact_bounds: bool = True,
+) -> DataFrame:
+    """Filled features with ``capped`` at their quantile bounds and the cancellation rate."""
+    filled = materialize(filled)
     bounds = capping_bounds(filled, capped, lower, upper, exact_bounds)
     return with_cancellation_rate(winsorize(filled, bounds, capped, lower, upper))

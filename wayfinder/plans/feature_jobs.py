@@ -24,7 +24,7 @@ from wayfinder.plans.cohort_jobs import (
     COHORT_USERS_SQL,
 )
 from wayfinder.schemas import CAPPED_FEATURES
-from wayfinder.sources.tables import read_raw_tables
+from wayfinder.sources.tables import RawTables, read_raw_tables
 from wayfinder.session import materialize
 
 
@@ -87,46 +87,45 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The assembled features with nulls replaced by 0 or false."""
-    return FE.filled_features(cohort_from_folder(spark, folder))
+    return FE.filled_features_of_raw(read_raw_tables(spark, folder))
 
 
 def quantile_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Exact 1% and 99% bounds of the four capped features."""
-    filled = materialize(FE.filled_features(cohort_from_folder(spark, folder)))
+    filled = materialize(FE.filled_features_of_raw(read_raw_tables(spark, folder)))
     bounds = FE.capping_bounds(filled, CAPPED_FEATURES, exact=True)
     return bounds_frame(spark, bounds, CAPPED_FEATURES, 0.01, 0.99)
 
 
 def quantile_bounds_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 1% and 99% bounds (rank error at most 0.01% of n)."""
-    filled = FE.filled_features(cohort_from_folder(spark, folder))
+    filled = FE.filled_features_of_raw(read_raw_tables(spark, folder))
     bounds = FE.capping_bounds(filled, CAPPED_FEATURES, exact=False)
     return bounds_frame(spark, bounds, CAPPED_FEATURES, 0.01, 0.99)
 
 
 def winsorize(spark: SparkSession, folder: str) -> DataFrame:
     """The filled features with the four heavy-tailed columns capped."""
-    filled = materialize(FE.filled_features(cohort_from_folder(spark, folder)))
+    filled = materialize(FE.filled_features_of_raw(read_raw_tables(spark, folder)))
     bounds = FE.capping_bounds(filled, CAPPED_FEATURES)
     return FE.winsorize(filled, bounds, CAPPED_FEATURES)
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Cancellations per in-window session of each cohort account."""
-    filled = FE.filled_features(cohort_from_folder(spark, folder))
+    filled = FE.filled_features_of_raw(read_raw_tables(spark, folder))
     return FE.with_cancellation_rate(filled).select("user_id", "cancellation_rate")
 
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
     """The per-account feature table of the activity cohort."""
-    return FE.engineer_features(cohort_from_folder(spark, folder))
+    return FE.finished_features(FE.filled_features_of_raw(read_raw_tables(spark, folder)))
 
 
 def features_without_optional_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table built as if no flight or hotel export existed."""
-    return FE.engineer_features(
-        cohort_from_folder(spark, folder, with_flights=False, with_hotels=False)
-    )
+    raw = read_raw_tables(spark, folder)
+    return FE.finished_features(FE.filled_features_of_raw(RawTables(raw.users, raw.sessions)))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 
 from wayfinder.operators.cell_silhouette import silhouettes
 from wayfinder.operators.dbscan import DBSCANParams, dbscan
-from wayfinder.operators.features import engineer_features
 from wayfinder.operators.scaling import fit_scaler
 from wayfinder.operators.segment_counts import fit_each, label_each
 from wayfinder.operators.segmentation import SegmentationModel
-from wayfinder.plans.feature_jobs import cohort_from_folder
+from wayfinder.plans.feature_jobs import user_features
 from wayfinder.schemas import MODEL_FEATURES
 from wayfinder.session import work_folder
 
 
 def features_of(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of the activity cohort (its filled core is already checkpointed)."""
-    return engineer_features(cohort_from_folder(spark, folder))
+    return user_features(spark, folder)
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,28 +100,39 @@ def cohort_users(users: DataFrame, members: DataFrame) -> DataFrame:
     return parse_users(users).join(members, "user_id", "left_semi").select(*USER_ORDER)
 
 
-def _cohort_trips(sessions_of_cohort: DataFrame) -> DataFrame:
-    return sessions_of_cohort.select("trip_id").where(F.col("trip_id").isNotNull())
+def _of_cohort_trips(bookings: DataFrame, sessions_of_cohort: DataFrame, match_missing: bool) -> DataFrame:
+    trips = sessions_of_cohort.select("trip_id")
+    if not match_missing:
+        return bookings.join(trips.where(F.col("trip_id").isNotNull()), "trip_id", "left_semi")
+    trips = trips.distinct().withColumnRenamed("trip_id", "cohort_trip")
+    return bookings.join(trips, F.col("trip_id").eqNullSafe(F.col("cohort_trip")), "left_semi")
 
 
-def cohort_flights(flights: DataFrame, sessions_of_cohort: DataFrame) -> DataFrame:
-    """Flight rows whose trip occurs in a cohort session, once each."""
-    return flights.join(_cohort_trips(sessions_of_cohort), "trip_id", "left_semi")
+def cohort_flights(flights: DataFrame, sessions_of_cohort: DataFrame, match_missing: bool = False) -> DataFrame:
+    """Flight rows whose trip occurs in a cohort session, once each.
+
+    With ``match_missing``, a booking without a trip id belongs to the sessions without one.
+    """
+    return _of_cohort_trips(flights, sessions_of_cohort, match_missing)
 
 
-def cohort_hotels(hotels: DataFrame, sessions_of_cohort: DataFrame) -> DataFrame:
-    """Repaired hotel rows whose trip occurs in a cohort session, once each."""
-    return clean_hotels(hotels).join(_cohort_trips(sessions_of_cohort), "trip_id", "left_semi")
+def cohort_hotels(hotels: DataFrame, sessions_of_cohort: DataFrame, match_missing: bool = False) -> DataFrame:
+    """Repaired hotel rows whose trip occurs in a cohort session, once each; as in :func:`cohort_flights`."""
+    return _of_cohort_trips(clean_hotels(hotels), sessions_of_cohort, match_missing)
 
 
 @dataclass(frozen=True)
 class CohortTables:
-    """The silver cohort tables; flights and hotels are absent when their input was."""
+    """The silver cohort tables; flights and hotels are absent when their input was.
+
+    ``match_missing_trips`` says that bookings and sessions without a trip id belong together.
+    """
 
     users: DataFrame
     sessions: DataFrame
     flights: DataFrame | None
     hotels: DataFrame | None
+    match_missing_trips: bool = False
 
     def present(self) -> dict[str, DataFrame]:
         tables = {"users": self.users, "sessions": self.sessions}

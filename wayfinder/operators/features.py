@@ -91,7 +91,7 @@ def hotel_metrics(pairs: DataFrame) -> DataFrame:
 
 
 def _weighted_means(
-    sessions_of_cohort: DataFrame, bookings: DataFrame, measures: dict[str, str]
+    sessions_of_cohort: DataFrame, bookings: DataFrame, measures: dict[str, str], match_missing: bool = False
 ) -> DataFrame:
     """Per account, the mean of each measure over its (session, booking) pairs, without pairs.
 
@@ -101,16 +101,18 @@ def _weighted_means(
     per-(account, trip) counts.  The join then meets one row per trip on the
     booking side, however many sessions or repeated booking rows a trip has.
     """
-    per_trip = bookings.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
+    known = F.lit(True) if match_missing else F.col("trip_id").isNotNull()
+    per_trip = bookings.where(known).groupBy(F.col("trip_id").alias("booked_trip")).agg(
         *[F.sum(F.col(src).cast("double")).alias(f"s_{out}") for out, src in measures.items()],
         *[F.count(src).alias(f"n_{out}") for out, src in measures.items()],
     )
     visits = (
-        sessions_of_cohort.where(F.col("trip_id").isNotNull())
+        sessions_of_cohort.where(known)
         .groupBy("user_id", "trip_id")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
-    joined = visits.join(per_trip, "trip_id", "inner")
+    trip, booked = F.col("trip_id"), F.col("booked_trip")
+    joined = visits.join(per_trip, trip.eqNullSafe(booked) if match_missing else trip == booked)
     sums = []
     for out in measures:
         total = F.sum(F.col("visits") * F.col(f"s_{out}"))
@@ -119,21 +121,27 @@ def _weighted_means(
     return joined.groupBy("user_id").agg(*sums)
 
 
-def flight_metrics_of(sessions_of_cohort: DataFrame, flights_of_cohort: DataFrame) -> DataFrame:
+def flight_metrics_of(
+    sessions_of_cohort: DataFrame, flights_of_cohort: DataFrame, match_missing: bool = False
+) -> DataFrame:
     """:func:`flight_metrics` of the session-flight pairs, computed from per-trip aggregates."""
     return _weighted_means(
         sessions_of_cohort,
         flights_of_cohort,
         {"checked_bags": "checked_bags", "avg_flight_fare": "base_fare_usd", "seats": "seats"},
+        match_missing,
     )
 
 
-def hotel_metrics_of(sessions_of_cohort: DataFrame, hotels_of_cohort: DataFrame) -> DataFrame:
+def hotel_metrics_of(
+    sessions_of_cohort: DataFrame, hotels_of_cohort: DataFrame, match_missing: bool = False
+) -> DataFrame:
     """:func:`hotel_metrics` of the session-hotel pairs, computed from per-trip aggregates."""
     return _weighted_means(
         sessions_of_cohort,
         hotels_of_cohort,
         {"nights": "nights", "avg_hotel_price": "hotel_per_room_usd"},
+        match_missing,
     )
 
 
@@ -223,10 +231,9 @@ def filled_features(cohort: CohortTables) -> DataFrame:
     """Profile plus metrics with missing values filled, before capping."""
     profile = user_profile(cohort.users)
     sessions_m = session_metrics(cohort.sessions)
-    flights_m = (
-        None if cohort.flights is None else flight_metrics_of(cohort.sessions, cohort.flights)
-    )
-    hotels_m = None if cohort.hotels is None else hotel_metrics_of(cohort.sessions, cohort.hotels)
+    sessions, alike = cohort.sessions, cohort.match_missing_trips
+    flights_m = None if cohort.flights is None else flight_metrics_of(sessions, cohort.flights, alike)
+    hotels_m = None if cohort.hotels is None else hotel_metrics_of(sessions, cohort.hotels, alike)
     return fill_missing(assemble_features(profile, sessions_m, flights_m, hotels_m))
 
 

@@ -19,13 +19,15 @@ simply be started again.  Errors propagate to the caller.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfinder.operators.cohort import CohortTables, build_cohort
+from wayfinder.operators import cohort as C
+from wayfinder.operators.cohort import CohortTables
 from wayfinder.operators.features import engineer_features
+from wayfinder.operators.quality import require_readable_times
 from wayfinder.operators.reports import (
     PROFILE_METRICS,
     cluster_profile,
@@ -36,9 +38,14 @@ from wayfinder.operators.reports import (
     segment_summary,
 )
 from wayfinder.operators.segmentation import SegmentationModel, SegmentationResult
+from wayfinder.schemas import LAYER_TABLES
+from wayfinder.sources.landing import load_bronze, write_csv_export
 from wayfinder.sources.layers import (
+    finish_stage,
+    new_run_id,
     read_gold,
     read_silver,
+    stage_record,
     write_gold_csv,
     write_gold_parquet,
     write_silver,
@@ -46,18 +53,46 @@ from wayfinder.sources.layers import (
 from wayfinder.sources.tables import RawTables
 
 
-def build_silver_layer(spark: SparkSession, raw: RawTables, silver_root: str) -> DataFrame:
+@dataclass(frozen=True)
+class RawOptions:
+    """How strictly raw tables are read.
+
+    ``strict`` stops on unreadable times, which otherwise count as missing.
+    ``match_missing_trips`` lets bookings without a trip id belong to the sessions without one.
+    """
+
+    strict: bool = False
+    match_missing_trips: bool = False
+
+
+def build_silver_layer(
+    spark: SparkSession, raw: RawTables, silver_root: str, options: RawOptions = RawOptions()
+) -> DataFrame:
     """Build the cohort tables from the raw exports and commit them as silver.
 
-    Returns the completion record (table_name, row_count).  A missing users
-    or sessions export is an error naming the table.
+    The cohort's sessions are written first; accounts, flights and hotels are selected by the
+    written sessions, so the raw sessions are not read again for them.  Returns the completion
+    record (table_name, row_count).  A missing users or sessions export is an error naming the
+    table.
     """
     if raw.users is None:
         raise FileNotFoundError("the users export is missing")
     if raw.sessions is None:
         raise FileNotFoundError("the sessions export is missing")
-    cohort = build_cohort(raw.users, raw.sessions, raw.flights, raw.hotels)
-    return write_silver(spark, cohort.present(), silver_root)
+    if options.strict:
+        frames = (raw.users, raw.sessions, raw.flights, raw.hotels)
+        require_readable_times(dict(zip(LAYER_TABLES.values(), frames)))
+    active = C.active_sessions(raw.sessions)
+    alike = options.match_missing_trips
+    tables = {
+        "sessions": C.cohort_sessions(active, C.cohort_members(C.user_activity(active))),
+        "users": lambda written: C.cohort_users(raw.users, written["sessions"].select("user_id").distinct()),
+    }
+    if raw.flights is not None:
+        tables["flights"] = lambda written: C.cohort_flights(raw.flights, written["sessions"], alike)
+    if raw.hotels is not None:
+        tables["hotels"] = lambda written: C.cohort_hotels(raw.hotels, written["sessions"], alike)
+    return write_silver(spark, tables, silver_root)
 
 
 def load_or_build_silver(
@@ -65,15 +100,19 @@ def load_or_build_silver(
     silver_root: str,
     raw_loader: Callable[[], RawTables],
     refresh: bool = False,
+    options: RawOptions = RawOptions(),
 ) -> CohortTables:
     """The committed silver tables, rebuilt first when missing, incomplete or refreshed."""
+    found = None
     if not refresh:
         try:
-            return read_silver(spark, silver_root)[0]
+            found = read_silver(spark, silver_root)[0]
         except FileNotFoundError:
             pass
-    build_silver_layer(spark, raw_loader(), silver_root)
-    return read_silver(spark, silver_root)[0]
+    if found is None:
+        build_silver_layer(spark, raw_loader(), silver_root, options)
+        found = read_silver(spark, silver_root)[0]
+    return replace(found, match_missing_trips=options.match_missing_trips)
 
 
 def features_from_silver(
@@ -81,9 +120,10 @@ def features_from_silver(
     silver_root: str,
     raw_loader: Callable[[], RawTables],
     refresh: bool = False,
+    options: RawOptions = RawOptions(),
 ) -> DataFrame:
     """The feature table, from reused or rebuilt silver."""
-    return engineer_features(load_or_build_silver(spark, silver_root, raw_loader, refresh))
+    return engineer_features(load_or_build_silver(spark, silver_root, raw_loader, refresh, options))
 
 
 @dataclass
@@ -101,6 +141,7 @@ def run_segmentation(
     use_pca: bool = True,
     refresh: bool = False,
     method: str = "kmeans",
+    options: RawOptions = RawOptions(),
 ) -> RunOutput:
     """The whole job: silver, features, segments, gold tables and reports.
 
@@ -122,7 +163,7 @@ def run_segmentation(
         "summary": f"{root}/gold/reports/segment_summary",
         "enriched": f"{root}/gold/user_segments_enriched",
     }
-    features = features_from_silver(spark, paths["silver"], raw_loader, refresh)
+    features = features_from_silver(spark, paths["silver"], raw_loader, refresh, options)
     model = SegmentationModel(n_clusters=n_clusters, use_pca=use_pca)
     result = model.fit_predict(features, method=method)
     write_gold_parquet(result.segments, paths["gold"])
@@ -157,3 +198,20 @@ def run_segmentation(
 def report_from_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """Segment reports from a saved gold table only (no refitting)."""
     return report_rows(read_gold(spark, gold_path))
+
+
+def exported_tables(
+    spark: SparkSession, root: str, make: Callable[[], dict[str, DataFrame]], refresh: bool = False
+) -> RawTables:
+    """The newest CSV exports under ``<root>/landing``, written first unless a run has finished that.
+
+    ``make`` gives the tables to export by their short names.  Everything that follows reads the
+    exports alone.
+    """
+    landing = f"{root}/landing"
+    if refresh or stage_record(spark, root, "exports") is None:
+        run_id = new_run_id()
+        for name, table in make().items():
+            write_csv_export(table, f"{landing}/{name}_{run_id}.csv")
+        finish_stage(root, "exports", spark.createDataFrame([(run_id,)], "run_id string"))
+    return load_bronze(spark, landing)[0]

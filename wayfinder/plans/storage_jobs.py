@@ -110,6 +110,29 @@ def extract_signup_cohort(spark: SparkSession, folder: str, root: str | None = N
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def segment_signup_cohort(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    refresh: bool = False,
+    options: flows.RawOptions = flows.RawOptions(),
+) -> DataFrame:
+    """From source tables to gold for the accounts that signed up in 2022; the gold rows.
+
+    Exports the cohort as CSV under ``<root>/landing`` and works from the newest exports alone.
+    A run that was stopped goes on from its last finished stage; one that finished silver reuses
+    it.  Rows that the extraction repeats stay repeated.
+    """
+    root = (root or work_folder(spark, "signup-cohort")).rstrip("/")
+
+    def tables() -> dict[str, DataFrame]:
+        jobs = {"users": extract_users, "sessions": extract_sessions, "flights": extract_flights, "hotels": extract_hotels}
+        return {name: job(spark, folder) for name, job in jobs.items()}
+
+    loader = lambda: flows.exported_tables(spark, root, tables, refresh)
+    return flows.run_segmentation(spark, root, loader, refresh=refresh, options=options).segments
+
+
 def validate_raw_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rule counts over the raw tables; valid and rejected rows are written under ``root``."""
     root = root or work_folder(spark, "validation")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def stage_record(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
+    """What a finished stage of a run under ``root`` recorded, or None while it is unfinished."""
+    path = f"{root}/stages/{stage}"
+    return spark.read.parquet(path) if _committed(spark, path) else None
+
+
+def finish_stage(root: str, stage: str, record: DataFrame) -> None:
+    """Record that a stage is finished; a stage stopped half-way has no record and starts again."""
+    record.coalesce(1).write.mode("overwrite").parquet(f"{root}/stages/{stage}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)
@@ -69,25 +81,29 @@ def new_run_id() -> str:
 
 
 def write_silver(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str | None = None
+    spark: SparkSession,
+    tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
+    root: str,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Write each table of ``tables`` as Parquet, then the completion record (last).
+    """Write each table of ``tables`` as Parquet, in their order, then the completion record (last).
 
-    Returns the record: one row per table written, with its row count.
+    A table may be a function of the tables written before it, so that it starts from their
+    files.  Returns the record: one row per table written, with its row count.
     """
     for name in REQUIRED:
         if tables.get(name) is None:
             raise ValueError(f"silver write needs the {name} table")
     run_id = run_id or new_run_id()
     root = root.rstrip("/")
-    rows = []
-    for name in SILVER_TABLES:
-        df = tables.get(name)
-        if df is None:
+    rows, written = [], {}
+    for name, table in tables.items():
+        if table is None:
             continue
         path = f"{root}/runs/{run_id}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+        (table(written) if callable(table) else table).write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
+        rows.append((name, written[name].count()))
     record = spark.createDataFrame(rows, RECORD_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/completed/{run_id}")
     return spark.read.parquet(f"{root}/completed/{run_id}")

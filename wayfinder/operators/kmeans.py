@@ -24,7 +24,7 @@ then numbered in ascending order of their smallest id.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class KMeansFit:
         """``df`` with the index of the nearest centre (lowest index on a tie) as ``name``."""
         return _with_nearest(df, self.columns, self.centres, name, mapping)
 
+    def renumbered(self, mapping: dict[int, int]) -> KMeansFit:
+        """The same centres in the order of their new numbers; unused ones come last."""
+        order = sorted(range(len(self.centres)), key=lambda j: (mapping.get(j, len(self.centres)), j))
+        return replace(self, centres=tuple(self.centres[j] for j in order))
+
 
 def _double(v: float) -> str:
     """A SQL double literal that reads back as exactly ``v``."""
@@ -258,6 +263,19 @@ def fit_kmeans(
     )
 
 
+def fit_restarts(
+    points: DataFrame, columns: list[str], k: int, restarts: int = 10, seed: int = 42, max_iter: int = 300,
+    id_col: str = "user_id",
+) -> list[KMeansFit]:
+    """The settled fit of every restart that :func:`fit_kmeans` chooses from, in order."""
+    centres = _seed_centres(points, columns, id_col, k, restarts, seed)
+    steps = _lloyd(points, columns, centres, restarts, set(range(restarts)), max_iter, 0.0)
+    if max(steps.values()) >= max_iter:
+        raise RuntimeError(f"k-means centres still moved after {max_iter} iterations; raise max_iter")
+    inertia, _ = _inertia(points, columns, centres, restarts)
+    return [KMeansFit(tuple(columns), tuple(map(tuple, centres[r])), inertia[r], steps[r]) for r in range(restarts)]
+
+
 def smallest_id_mapping(labelled: DataFrame, id_col: str = "user_id",
                         label_col: str = "cluster_id") -> dict[int, int]:
     """Old label -> new label, numbering clusters by their smallest id (k rows reach the driver)."""

@@ -104,12 +104,10 @@ class SegmentationModel:
         if method == "kmeans":
             kfit = fit_kmeans(space, names, self.n_clusters, self.restarts, self.seed,
                               self.max_iter)
-            mapping = smallest_id_mapping(kfit.label(space))
-            labelled_space = kfit.label(space, mapping=mapping)
+            kfit = kfit.renumbered(smallest_id_mapping(kfit.label(space)))
+            labelled_space = kfit.label(space)
             # Labels are an expression of the coordinates: no join back needed.
-            segments = kfit.label(
-                self._coordinates(features, scaler, pca, names, base_cols), mapping=mapping
-            )
+            segments = kfit.label(self._coordinates(features, scaler, pca, names, base_cols))
         else:
             result = dbscan(space, names, DBSCANParams(self.eps, self.min_samples))
             labelled_space = materialize(space.join(result.labels, "user_id"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wayfinder.operators import extract as X
+from wayfinder.operators import reconcile
 from wayfinder.operators.quality import validate_tables
 from wayfinder.plans import flows
 from wayfinder.session import work_folder
@@ -146,6 +147,11 @@ def validate_raw_tables(spark: SparkSession, folder: str, root: str | None = Non
     return validate_tables(spark, tables, root)
 
 
+def reconcile_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and trips that one raw table refers to and another lacks, with their row counts."""
+    return reconcile.reconcile_bookings(read_raw_tables(spark, folder))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """For each raw table, the landed export file whose path sorts last among its matches."""
     return choose_latest(read_table(spark, folder, "landing_files"))

@@ -28,11 +28,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfinder.functions.timestamps import duckdb_local_timestamp
 from wayfinder.operators import cohort as C
 from wayfinder.operators import features as FE
 from wayfinder.operators import hotels as H
 from wayfinder.plans.cohort_jobs import ACTIVE_SESSIONS_SQL
-from wayfinder.schemas import SESSION_METRIC_COLUMNS
+from wayfinder.schemas import HOTELS_COLUMNS, SESSION_METRIC_COLUMNS
 from wayfinder.session import work_folder
 from wayfinder.sources.layers import is_folder, path_exists
 
@@ -226,6 +227,13 @@ def stream_hotel_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair_hotels(spark, _source(folder, "hotel_stays"), out, out + "-rejected", ckpt)
 
 
+def stream_hotel_repair_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows of the stays that the streaming repair rejects, to be corrected at the source."""
+    out, ckpt = _paths(spark, "stream-hotels")
+    repair_hotels(spark, _source(folder, "hotel_stays"), out, out + "-rejected", ckpt)
+    return spark.read.parquet(out + "-rejected").select(*[name for name, _ in HOTELS_COLUMNS])
+
+
 def stream_session_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-account in-window session metrics over all accounts, maintained as sessions arrive."""
     out, ckpt = _paths(spark, "stream-metrics")
@@ -242,6 +250,12 @@ def stream_session_flight_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- DuckDB statements of the final results -------------------------------
 
+REJECTED_STAYS_SQL = f"""
+SELECT h.* FROM hotel_stays h
+WHERE coalesce(date_diff('day', CAST({duckdb_local_timestamp("check_in_time")} AS DATE),
+                         CAST({duckdb_local_timestamp("check_out_time")} AS DATE)), 0) <= 0
+"""
+
 STREAM_SESSION_METRICS_SQL = f"""
 WITH active AS ({ACTIVE_SESSIONS_SQL})
 SELECT user_id, count(session_id) AS n_sessions, avg(page_clicks) AS avg_clicks,

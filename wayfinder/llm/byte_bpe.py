@@ -226,3 +226,20 @@ class Codec:
                 yield pa.array([b"".join(map(token, i)) for i in ids], pa.binary())
 
         return decoded(token_ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``token_ids`` of a text column and the bytes ``decoded`` from them again.
+
+        Both happen in one task, which needs half the memory of :meth:`encode` and :meth:`decode`.
+        """
+        shared = self._shared
+
+        @F.arrow_udf("token_ids binary, decoded binary")
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, token = Encoder(shared.value), shared.value.tokens.__getitem__
+            for texts in batches:
+                packed = [encoder.encode(t.as_py() or "") for t in texts]
+                back = [b"".join(map(token, np.frombuffer(p, "<u4").tolist())) for p in packed]
+                yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(back, pa.binary())], ["token_ids", "decoded"])
+
+        return coded(text)

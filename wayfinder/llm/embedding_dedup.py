@@ -83,7 +83,7 @@ def _tiles(nodes: DataFrame, least_cosine: float, part: int) -> DataFrame:
     """
     sizes = [row[0] for row in nodes.select(F.size("turned")).distinct().collect()]
     widths = {s: [math.isqrt(_allowance(s, b, least_cosine)) + 1 for b in range(-(-s // BLOCK))] for s in sizes}
-    width = F.create_map(*[F.lit(x) for s, w in widths.items() for x in (s, F.array(*map(F.lit, w)))]) if sizes else F.lit(None)
+    width = F.create_map(*[F.lit(x) for s, w in widths.items() for x in (s, F.array(*map(F.lit, w)))]) if sizes else F.lit(None).cast("map<int,array<int>>")
     blocks = F.transform(
         F.sequence(F.lit(0), F.floor((F.size("turned") - 1) / BLOCK).cast("int")),
         lambda b: F.struct(
@@ -182,6 +182,8 @@ def group_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding
     as one and counted with their number.
     """
     rows = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    # A hash skips nulls, so a vector that holds one must not look like a shorter one.
+    rows = rows.withColumn("vector", F.when(F.forall("vector", lambda x: x.isNotNull()), F.col("vector")))
     rows = materialize(rows.withColumn("node", F.xxhash64("label", "vector")))
     distinct = rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull()).groupBy("node").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"),

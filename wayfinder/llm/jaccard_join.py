@@ -6,8 +6,9 @@ Two texts link when their shingle sets share at least 85 % of their union.  The
 2. Shingles have one order for all texts: frequent ones last, else by hash.  Linked sets share
    one of their first ``n - ceil(0.85 n) + 1`` shingles, so only texts with such a shingle in
    common are candidates.  Passages that many texts contain come last and bring none together.
-3. Texts with a shingle in common are first compared with one of them, which joins the bulk of
-   any group of near copies.  What is in different groups after that meets in tiles of one shingle
+3. Texts with a shingle in common are first compared with one of them, and then, in turns, with
+   a few others by chance, which joins the bulk of any group of near copies at a cost that grows
+   with its size alone.  What is in different groups after that meets in tiles of one shingle
    and one band of sizes.  Each set has a bitmap of its hashed shingles; every bit in which two
    bitmaps differ is a shingle that only one set has, which bounds the overlap from above.
 4. Candidates within the bound are decided by intersecting their sets.
@@ -15,7 +16,6 @@ Two texts link when their shingle sets share at least 85 % of their union.  The
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +35,13 @@ FREQUENT = 4
 BITMAP_WORDS = 16
 #: The same for candidates that are still open after the first bound: long texts fill a small bitmap.
 WIDE_WORDS = 512
+#: Texts of the same shingle that each text is compared with by chance in a turn.
+PARTNERS = 12
+#: Only texts that differ by less than this share of what is allowed count as likely links there: a
+#: candidate that fails keeps others from being passed on.
+CLEARLY = 0.95
+#: Turns end when one finds fewer links, or likely ones, than this share of the groups that still meet.
+LEAST_JOINED = 0.02
 #: Bits of the tables that tell tasks about frequent shingles and about candidates.  A full
 #: table costs time, never a link.
 TABLE_BITS = 24
@@ -168,6 +175,49 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return ((100 + percent) * F.least(n, m) >= least) & ((100 + percent) * (n + m - differ) >= 2 * least)
 
 
+def _chance_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``a`` and ``b`` from different groups that share a shingle, a few for each text.
+
+    Two bitmaps tell about how many shingles two sets do not share, even if the texts are long,
+    and only likely links count: what is missed here, the tiles find.  A task passes on only candidates that would join two groups which it has not joined yet, so
+    there are fewer of them than texts.
+    """
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while (above := joined.get(x, x)) != x:
+                joined[x] = joined.get(above, above)
+                x = above
+            return x
+
+        for batch in batches:
+            shingle, node, component, size = (np.asarray(batch.column(i)) for i in range(4))
+            bitmap = batch.column(4).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, BITMAP_WORDS)
+            found = []
+            for step in range(1, min(PARTNERS, len(node) - 1) + 1):
+                x = np.flatnonzero((shingle[step:] == shingle[:-step]) & (component[step:] != component[:-step]))
+                total = size[x] + size[x + step]
+                odd = np.bitwise_count(bitmap[x] ^ bitmap[x + step]).sum(axis=1, dtype=np.int64) / (32 * BITMAP_WORDS)
+                # Several shingles may flip the same bit, up to half of all bits.
+                differ = -32 * BITMAP_WORDS * np.log(np.maximum(1 - odd, 1e-9))
+                x = x[(100 + percent) * differ <= CLEARLY * (100 - percent) * total]
+                for a, b in zip(x.tolist(), (x + step).tolist()):
+                    one, other = root(int(component[a])), root(int(component[b]))
+                    if one != other:
+                        joined[one] = other
+                        found.append((int(node[a]), int(node[b])))
+            columns = zip(*found) if found else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    dealt = rows.select("shingle", "node", "component", "size", "bitmap", F.xxhash64("node", "shingle").alias("place"))
+    return (
+        dealt.repartition("shingle").sortWithinPartitions("shingle", "place").drop("place")
+        .mapInArrow(met, "a long, b long").distinct()
+    )
+
+
 def _within_bound(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs that bitmaps wide enough for long texts leave over."""
     bitmaps = materialize(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")), WIDE_WORDS))
@@ -236,16 +286,30 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
     groups = components(links)
 
     # The others, where a tile holds several groups.
-    band = F.floor(F.log("size") / -math.log(percent / 100)).cast("int")
-    rows = shared.select("shingle", "node").union(shared.select("shingle", "first").distinct())
-    rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.count("*").alias("groups"), F.max_by("component", "count").alias("largest")
-    )
-    rows = rows.join(mixed.where("groups > 1"), "shingle").join(described_nodes, "node").withColumn("band", band)
-    rows = materialize(rows)
-    # Only members of smaller groups look for partners; bands next to each other can hold links.
-    seekers = rows.where("component != largest").withColumn("tile", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+    def band(size: Column) -> Column:
+        return F.floor(F.log2(size)).cast("int")
+
+    members = materialize(shared.select("shingle", "node").union(shared.select("shingle", "first").distinct()))
+    while True:
+        rows = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
+            F.count("*").alias("groups"), F.max_by("component", "count").alias("largest")
+        )
+        rows = materialize(rows.join(mixed.where("groups > 1"), "shingle"))
+        crowded = rows.where(F.col("groups") > PARTNERS)
+        met = materialize(_chance_links(crowded.join(described_nodes, "node"), percent))
+        least = LEAST_JOINED * rows.select("component").distinct().count()
+        if met.count() <= least:
+            break
+        found = materialize(_linked(docs, met, percent))
+        links = links.union(found)
+        groups = components(links)
+        if found.count() <= least:
+            break
+    # Only members of smaller groups look for partners, in each band that can hold links to them.
+    rows = rows.join(described_nodes, "node").withColumn("band", band(F.col("size")))
+    bands = F.array_distinct(F.array(band(F.col("size") * percent / 100), band(F.col("size") * 100 / percent)))
+    seekers = rows.where("component != largest").withColumn("tile", F.explode(bands))
     met = seekers.alias("x").join(
         rows.alias("y"),
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.tile") == F.col("y.band"))

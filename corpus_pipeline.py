@@ -17,11 +17,14 @@ from wayfinder.session import work_folder
 
 #: A text is in no known language if fewer of its n-grams than this belong to the best one.
 LEAST_SHARE = 0.3
+#: Bytes of text that go to Python at once.  Stages follow each other on the same executors, whose
+#: workers keep much of what the stages before took.
+BATCH_BYTES = 2 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those in no language that the corpus names."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     known = language_id.learn(docs)
     if not known.languages:
         return docs
@@ -31,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of each repeated row."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     # Ids may repeat or be missing, so a row is known by its id and text.
     row = F.xxhash64("doc_id", "text")
     groups = jaccard_join.group_similar(docs.select(row.alias("row"), "text"), key="row")
@@ -45,7 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = decontamination.find_items(docs.select(F.struct(*docs.columns).alias("doc"), "text"), items)
     hit = decontamination.words_covered(F.col("occurrences"))
@@ -54,7 +57,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     found = pii.find_personal_data(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
     masked = found.select("doc", pii.sanitised(F.col("text"), F.col("spans")).alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
@@ -64,14 +67,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, packed as little-endian 32-bit integers, and the digest
     of the text that they decode to."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     codec = byte_bpe.Codec(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    coded = docs.select("doc_id", codec.encode(F.col("text")).alias("token_ids"))
+    coded = docs.select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id",
-        F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"),
-        "token_ids",
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.expr("cast(octet_length(coded.token_ids) div 4 as long)").alias("n_tokens"),
+        "coded.token_ids",
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -78,20 +78,29 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Removes the shuffle files of a query when it ends; lost ones are made again.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that is reused several times.
 
     With a shared checkpoint folder the rows are written there (reliable:
-    survives executor loss without recomputing upstream stages); without
-    one the rows are persisted in memory and on disk.
+    survives executor loss without recomputing upstream stages), and the
+    shuffle files behind them go at once, so that a job of many steps holds
+    no more than one step's; without one the rows are persisted in memory
+    and on disk.
     """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A query takes the setting when it is made, so make a new one.
+            return df.select("*").checkpoint(eager=True)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession):
-        # Writing checkpoint files recomputes the input unless it is cached:
-        # cache it for the write, then release the cache.
-        cut = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return cut
     kept.count()
     return kept
 

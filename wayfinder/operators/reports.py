@@ -13,7 +13,10 @@ bounded by the number of clusters, not by the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +36,11 @@ PROFILE_METRICS = ["avg_clicks", "avg_flight_fare", "avg_hotel_price", "nights",
 
 NOISE = -1
 
-# Cumulative probabilities P(K <= k) of a Poisson(1) variable, k = 0..11.
-_POISSON1_CDF = [
-    math.exp(-1.0) * sum(1.0 / math.factorial(i) for i in range(k + 1)) for k in range(12)
-]
+# Cumulative probabilities P(K <= k) of a Poisson(1) variable, until no double is left below 1.
+_POISSON1_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(19)])
+
+# Accounts whose weights for all resamples are drawn at a time.
+_BLOCK = 1_000
 
 
 def _whole(name: str) -> Window:
@@ -86,12 +90,42 @@ def perk_metrics(segments: DataFrame) -> DataFrame:
     return stacked.select("cluster_id", "perk", "metric", "mean_value")
 
 
-def _poisson1(u: Column) -> Column:
-    """A Poisson(1) draw from a uniform number, by inverting the CDF."""
-    expr = None
-    for k, p in enumerate(_POISSON1_CDF):
-        expr = F.when(u < F.lit(p), F.lit(k)) if expr is None else expr.when(u < F.lit(p), F.lit(k))
-    return expr.otherwise(F.lit(len(_POISSON1_CDF)))
+def _poisson_weights(ids: np.ndarray, resamples: int, seed: int) -> np.ndarray:
+    """A Poisson(1) weight for each id and resample, the same wherever and whenever it is drawn."""
+    x = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = x + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
+    for factor in (0x94D049BB133111EB, 0xD6E8FEB86659FD93):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+    uniform = ((x ^ (x >> np.uint64(32))) >> np.uint64(11)) / 2.0**53
+    return np.searchsorted(_POISSON1_CDF, uniform, side="right").astype(float)
+
+
+def _resampled_sums(accounts: DataFrame, metrics: list[str], resamples: int, seed: int) -> DataFrame:
+    """Per cluster and resample ``b``: the weights' sum and the weighted sum of each metric.
+
+    Each task adds up its own accounts, so only one row per cluster and resample leaves it.
+    """
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            ids = batch.column("user_id").fill_null(0).to_numpy()
+            clusters = batch.column("cluster_id").to_numpy()
+            values = [np.nan_to_num(batch.column(m).to_numpy(zero_copy_only=False)) for m in metrics]
+            x = np.column_stack([np.ones(len(ids)), *values])
+            for start in range(0, len(ids), _BLOCK):
+                part = slice(start, start + _BLOCK)
+                weights = _poisson_weights(ids[part], resamples, seed)
+                for cluster in np.unique(clusters[part]).tolist():
+                    own = clusters[part] == cluster
+                    totals[cluster] = totals.get(cluster, 0) + weights[own].T @ x[part][own]
+        for cluster, total in totals.items():
+            columns = {"cluster_id": np.full(resamples, cluster, np.int32), "b": np.arange(resamples, dtype=np.int32)}
+            yield pa.RecordBatch.from_pydict(columns | dict(zip(["wsum", *metrics], total.T.copy())))
+
+    schema = "cluster_id int, b int, wsum double, " + ", ".join(f"{m} double" for m in metrics)
+    return accounts.mapInArrow(summed, schema).groupBy("cluster_id", "b").agg(*[F.sum(c).alias(c) for c in ["wsum", *metrics]])
 
 
 def perk_metric_ci(
@@ -105,28 +139,19 @@ def perk_metric_ci(
     Resampling uses Poisson(1) weights, the distributed form of drawing n
     rows with replacement: every row gets, per resample, a weight drawn
     from a hash of its id, the resample number and the seed.  One weight is
-    shared by the five metrics of a row.  The per-resample weighted means
-    come from one aggregation keyed by (cluster, resample) with map-side
-    combining; the interval bounds are exact percentiles over the
+    shared by the five metrics of a row.  Each task adds up the weighted
+    values of its own rows per (cluster, resample); the interval bounds are exact percentiles over the
     ``resamples`` means of each cluster.  A resample whose weights are all
     zero is skipped.  A one-row or constant cluster gives a zero-width
     interval at its mean.
     """
     alpha = (1.0 - level) / 2.0
     base = segments.select(
-        F.col("user_id"),
+        F.col("user_id").cast("long").alias("user_id"),
         F.col("cluster_id").cast("int").alias("cluster_id"),
         *[F.col(m).cast("double").alias(m) for m, _ in PERKS],
     )
-    draws = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b"))
-    h = F.xxhash64(F.col("user_id"), F.col("b"), F.lit(seed))
-    u = (F.abs(h.cast("double")) + F.lit(0.5)) / F.lit(float(2**63) + 1.0)
-    draws = draws.withColumn("w", _poisson1(u))
-    means = (
-        draws.groupBy("cluster_id", "b")
-        .agg(F.sum("w").alias("wsum"), *[F.sum(F.col("w") * F.col(m)).alias(m) for m, _ in PERKS])
-        .where(F.col("wsum") > 0)
-    )
+    means = _resampled_sums(base, [m for m, _ in PERKS], resamples, seed).where(F.col("wsum") > 0)
     means = means.select(
         "cluster_id", *[(F.col(m) / F.col("wsum")).alias(m) for m, _ in PERKS]
     )

@@ -16,9 +16,11 @@ from wayfinder.operators.dbscan import DBSCANParams, dbscan
 from wayfinder.operators.scaling import fit_scaler
 from wayfinder.operators.segment_counts import fit_each, label_each
 from wayfinder.operators.segmentation import SegmentationModel
+from wayfinder.plans import campaigns
 from wayfinder.plans.feature_jobs import user_features
 from wayfinder.schemas import MODEL_FEATURES
 from wayfinder.session import work_folder
+from wayfinder.sources.tables import read_raw_tables
 
 
 def features_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +155,12 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summarize(_segments(spark, folder, "kmeans", k=3).segments)
 
 
+def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's segment at each month's end of the campaign, all placed by one fit."""
+    path = f"{work_folder(spark, 'segment-history')}/model"
+    return campaigns.segment_history(spark, read_raw_tables(spark, folder), path)
+
+
 def compare_segment_counts(
     spark: SparkSession, folder: str, root: str | None = None, ks: tuple[int, ...] = tuple(range(2, 9))
 ) -> DataFrame:

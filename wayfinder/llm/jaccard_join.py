@@ -262,6 +262,11 @@ def _sets(docs: DataFrame, nodes: DataFrame, bitmap_words: int = 0) -> DataFrame
     )
 
 
+def _stars(groups: DataFrame) -> DataFrame:
+    """Links that hold the same groups together, one for each node."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """For each document: ``key``, ``n_shingles`` and ``component_id``, the smallest key that it
     reaches over links, itself included.
@@ -282,8 +287,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
     a, b = described_nodes.alias("x"), described_nodes.alias("y")
     pairs = pairs.join(a, F.col("a") == F.col("x.node")).join(b, F.col("b") == F.col("y.node"))
     pairs = materialize(pairs.where(_may_link("x", "y", percent)).select("a", "b"))
-    links = materialize(_linked(docs, pairs, percent))
-    groups = components(links)
+    groups = components(_linked(docs, pairs, percent))
 
     # The others, where a tile holds several groups.
     def band(size: Column) -> Column:
@@ -302,8 +306,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
         if met.count() <= least:
             break
         found = materialize(_linked(docs, met, percent))
-        links = links.union(found)
-        groups = components(links)
+        groups = components(_stars(groups).union(found))
         if found.count() <= least:
             break
     # Only members of smaller groups look for partners, in each band that can hold links to them.
@@ -319,7 +322,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perc
     tried = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     late = materialize(late.join(tried, ["a", "b"], "left_anti"))
     late = materialize(_within_bound(docs, late, percent))
-    groups = components(links.union(_linked(docs, late, percent)))
+    groups = components(_stars(groups).union(_linked(docs, late, percent)))
 
     named = groups.join(nodes.select("node", "doc_id"), "node")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

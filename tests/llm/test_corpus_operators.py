@@ -196,9 +196,10 @@ def test_surroundings_keep_all_whole_words():
     cases = {
         "Alice a@b.example Quorvane": "alice quorvane",
         "one\nAlice\na@b.example\nQuorvane\ntwo": "one alice quorvane two",
-        "x" * 300 + "\nAlice a@b.example Bob\n" + "y" * 300: "alice bob",
-        "x" * 9 + "," + "y" * 199 + " a@b.example " + "z" * 199 + ",z": f"{'y' * 199} {'z' * 199}",
-        "x" * 300 + " a@b.example": "",
+        "x" * 300 + "\nAlice a@b.example Bob\n" + "y" * 300: f"{'x' * 300} alice bob {'y' * 300}",
+        "x" * 9 + "," + "y" * 199 + " a@b.example " + "z" * 199 + ",z": f"{'x' * 9} {'y' * 199} {'z' * 199} z",
+        "x" * 300 + " a@b.example": "x" * 300,
+        "Quorvane " + "z" * 2100 + " a@b.example" + " - " * 900 + "b c d e f g": f"quorvane {'z' * 2100} b c d e f",
     }
     for text, expected in cases.items():
         start = text.index("a@b")

@@ -111,17 +111,25 @@ def identifiers(text: str) -> list[Span]:
     return found
 
 
+def _next_words(text: str, at: int, step: int) -> list[bytes]:
+    """The nearest whole words after ``at``, or before it if ``step`` is -1, however long they are."""
+    room = 40 * REACH
+    while True:
+        end = min(max(at + step * room, 0), len(text))
+        found = words(text[min(at, end) : max(at, end)])
+        if end in (0, len(text)):
+            return found[:REACH] if step > 0 else found[-REACH:]
+        # A word that goes on beyond the window is not known as a whole.
+        if _TERM.fullmatch(text, end - 1, end + 1):
+            found = found[:-1] if step > 0 else found[1:]
+        if len(found) >= REACH:
+            return found[:REACH] if step > 0 else found[-REACH:]
+        room *= 4
+
+
 def surroundings(text: str, span: Span) -> list[bytes]:
     """The terms next to an entity; signs and numbers are none."""
-    room = 40 * REACH
-    low, high = max(0, span[1] - room), min(len(text), span[2] + room)
-    before, after = words(text[low : span[1]]), words(text[span[2] : high])
-    # A word that goes on beyond the window is not known as a whole.
-    if low > 0 and _TERM.fullmatch(text, low - 1, low + 1):
-        before = before[1:]
-    if high < len(text) and _TERM.fullmatch(text, high - 1, high + 1):
-        after = after[:-1]
-    return [w for w in before[-REACH:] + after[:REACH] if not w.isdigit()]
+    return [w for w in _next_words(text, span[1], -1) + _next_words(text, span[2], 1) if not w.isdigit()]
 
 
 def revealing_terms(docs: DataFrame, text: str = "text", least_support: int = LEAST_SUPPORT,

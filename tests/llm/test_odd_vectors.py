@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from wayfinder.llm.embedding_dedup import group_vectors
+import numpy as np
+
+from wayfinder.llm.embedding_dedup import _tiles, group_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -16,3 +18,10 @@ def test_vectors_with_missing_components_link_with_nothing(spark):
 
 def test_empty_table(spark):
     assert group_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_vector_goes_to_few_tiles(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, random.normal(size=16).tolist(), 0, 1) for i in range(900)]
+    nodes = spark.createDataFrame(rows, "node long, vector array<float>, label int, copies long")
+    assert [r["count"] for r in _tiles(nodes, part=100).groupBy("node").count().collect()] == [3] * 900

@@ -1,119 +1,45 @@
 """Groups of vectors with nearly the same direction.
 
-Two vectors of one label link when their cosine is at least 0.93.  For unit vectors that bounds
-their squared distance, and rotating all vectors alike changes no distance.  The rotated vectors
-are split into blocks of a few dimensions.  By the pigeonhole principle two linked vectors are
-near in at least one block: there their squared distance is within the block's share of the bound.
-
-For each block, vectors are cut into slabs of its first coordinate as wide as that allowance, so
-partners are in the same slab or the next.  Full slabs are cut further into parts, and every pair
-of parts is a task's tile, which never holds more than a fixed number of vectors.  A pair that is
-near in several blocks counts in the first of them.  What is near is decided by its exact cosine.
+Two vectors of one label link when their cosine is at least 0.93.  The vectors of a label are dealt
+into parts, and every pair of parts is a task's tile.  There are about as many parts as the square
+root of the vectors asks for, so tiles and the copies sent to them both grow slowly.
+
+A tile multiplies its vectors in single precision, whose error is bounded; pairs too close to the
+limit for that are decided by their cosine in double precision.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfinder.llm.components import components
 from wayfinder.session import materialize
 
 LEAST_COSINE = 0.93
-BLOCK = 8
-#: Vectors in a part of a slab, about; a tile has two parts.
-PART = 1_500
-#: Rotated coordinates are whole numbers of this fraction, so that every task gets equal distances.
-GRID = 1 << 20
-#: Pairs whose vectors are compared at once.
+#: A label of this many vectors is one part; one of four times as many has two, and so on.
+PART = 20_000
+#: Vectors on each side that are multiplied at once.
+BLOCK = 2048
+#: Pairs whose cosines are computed in double precision at once.
 PAIRS = 50_000
 
 
-def _rotation(size: int) -> np.ndarray:
-    turned, _ = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))
-    return turned
-
-
-def _allowance(size: int, block: int, least_cosine: float) -> int:
-    """The squared distance on the grid that a block of ``size`` dimensions may use."""
-    width = min(BLOCK, size - BLOCK * block)
-    share = math.sqrt(2 * (1 - least_cosine) * width / size)
-    return math.ceil((share * GRID + math.sqrt(width) + 1) ** 2)
-
-
-def _turned(vector: Column) -> Column:
-    """Rotated unit vectors on the grid; null for vectors that link with nothing."""
-
-    @F.arrow_udf("array<int>")
-    def turned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            rows = []
-            for vector in vectors:
-                values = vector.as_py()
-                values = np.array([np.nan if v is None else v for v in values or [np.nan]], float)
-                length = np.linalg.norm(values)
-                if np.isfinite(length) and length > 0:
-                    rows.append(np.rint(values / length @ _rotation_of(len(values)) * GRID).astype(np.int32))
-                else:
-                    rows.append(None)
-            yield pa.array(rows, pa.list_(pa.int32()))
-
-    return turned(vector)
-
-
-_rotations: dict[int, np.ndarray] = {}
-
-
-def _rotation_of(size: int) -> np.ndarray:
-    if size not in _rotations:
-        _rotations[size] = _rotation(size)
-    return _rotations[size]
-
-
-def _tiles(nodes: DataFrame, least_cosine: float, part: int) -> DataFrame:
+def _tiles(nodes: DataFrame, part: int) -> DataFrame:
     """A row for each vector and tile that it belongs to.
 
-    A tile is ``label``, ``size``, ``block``, the lower ``slab`` with its part, and the ``upper``
-    slab with its part; ``low`` and ``high`` tell which of the two the vector is in.
+    A tile is ``label``, ``size`` and two parts, ``first`` and ``second``; ``own`` is the vector's part.
     """
-    sizes = [row[0] for row in nodes.select(F.size("turned")).distinct().collect()]
-    widths = {s: [math.isqrt(_allowance(s, b, least_cosine)) + 1 for b in range(-(-s // BLOCK))] for s in sizes}
-    width = F.create_map(*[F.lit(x) for s, w in widths.items() for x in (s, F.array(*map(F.lit, w)))]) if sizes else F.lit(None).cast("map<int,array<int>>")
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size("turned") - 1) / BLOCK).cast("int")),
-        lambda b: F.struct(
-            b.alias("block"),
-            F.floor(F.get("turned", b * BLOCK) / F.get(width[F.size("turned")], b)).cast("int").alias("slab"),
-        ),
-    )
-    placed = nodes.select("node", "label", F.size("turned").alias("size"), F.explode(blocks).alias("at")).select(
-        "node", "label", "size", "at.block", "at.slab"
-    )
-    keys = ["label", "size", "block", "slab"]
-    parts = materialize(placed.groupBy(*keys).agg(F.ceil(F.count("*") / part).cast("int").alias("parts")))
-    below = parts.select("label", "size", "block", (F.col("slab") + 1).alias("slab"), F.col("parts").alias("below"))
-    above = parts.select("label", "size", "block", (F.col("slab") - 1).alias("slab"), F.col("parts").alias("above"))
-    around = parts.join(below, keys, "left").join(above, keys, "left")
-    placed = placed.join(around, keys).withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-
-    def tile(upper: Column, first: Column, second: Column, low: Column, high: Column, slab: Column) -> Column:
-        return F.struct(slab.alias("slab"), upper.alias("upper"), first.alias("first"), second.alias("second"),
-                        low.alias("low"), high.alias("high"))
-
-    def numbers(count: str) -> Column:
-        return F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array().cast("array<int>"))
-
-    slab, own, yes, no = F.col("slab"), F.col("own"), F.lit(True), F.lit(False)
-    same = F.transform(numbers("parts"), lambda i: tile(slab, F.least(i, own), F.greatest(i, own), own <= i, own >= i, slab))
-    up = F.transform(numbers("above"), lambda i: tile(slab + 1, own, i, yes, no, slab))
-    down = F.transform(numbers("below"), lambda i: tile(slab, i, own, no, yes, slab - 1))
-    return placed.select("node", "label", "size", "block", F.explode(F.concat(same, up, down)).alias("tile")).select(
-        "node", "label", "size", "block", "tile.*"
+    keys = ["label", "size"]
+    nodes = nodes.withColumn("size", F.size("vector"))
+    # Only labels of more than one part are listed, so the list is short however many labels there are.
+    parts = nodes.groupBy(*keys).agg(F.ceil(F.sqrt(F.count("*") / part)).cast("int").alias("parts")).where("parts > 1")
+    placed = nodes.join(F.broadcast(parts), keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        *keys, F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "node", "copies", "vector"
     )
 
 
@@ -132,40 +58,45 @@ def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _compare(least_cosine: float):
     def compared(tile: pa.Table) -> pa.Table:
-        size, block = tile.column("size")[0].as_py(), tile.column("block")[0].as_py()
+        size = tile.column("size")[0].as_py()
         nodes = tile.column("node").to_numpy()
         copies = tile.column("copies").to_numpy()
-        turned = tile.column("turned").combine_chunks().flatten().to_numpy().reshape(-1, size).astype(float)
-        vectors = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size).astype(float)
-        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-        low = np.flatnonzero(tile.column("low").to_numpy(zero_copy_only=False))
-        high = np.flatnonzero(tile.column("high").to_numpy(zero_copy_only=False))
-        both = np.array_equal(low, high)
-        starts = np.arange(0, size, BLOCK)
-        most = np.array([_allowance(size, b, least_cosine) for b in range(len(starts))], float)
-        own = turned[:, BLOCK * block : BLOCK * (block + 1)]
-        lengths = (own * own).sum(axis=1)
+        vectors = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        lengths, units = np.empty(len(nodes)), np.empty(vectors.shape, np.float32)
+        for at in range(0, len(nodes), PAIRS):
+            exact = vectors[at : at + PAIRS].astype(float)
+            lengths[at : at + PAIRS] = np.linalg.norm(exact, axis=1)
+            units[at : at + PAIRS] = exact / lengths[at : at + PAIRS, None]
+        own = tile.column("own").to_numpy()
+        low = np.flatnonzero(own == tile.column("first")[0].as_py())
+        high = np.flatnonzero(own == tile.column("second")[0].as_py())
+        same = np.array_equal(low, high)
+        # What rounding the vectors and their products to single precision can change, at most.
+        error = (size + 8) * 2.0**-23
         links = np.zeros(len(nodes), np.int64)
-        lefts, rights = [], []
-        # Sums of squares of grid numbers are exact in double precision, in any order.
-        for begin in range(0, len(low), 256):
-            some = low[begin : begin + 256]
-            apart = lengths[some][:, None] + lengths[high] - 2 * own[some] @ own[high].T
-            i, j = np.nonzero(apart <= most[block])
-            i, j = some[i], high[j]
-            if both:
-                i, j = i[i < j], j[i < j]
-            for at in range(0, len(i), PAIRS):
-                a, b = i[at : at + PAIRS], j[at : at + PAIRS]
-                near = np.add.reduceat((turned[a] - turned[b]) ** 2, starts, axis=1) <= most
-                linked = (near.argmax(axis=1) == block) & (np.einsum("ij,ij->i", vectors[a], vectors[b]) >= least_cosine)
+        root = np.arange(len(nodes))
+        for i in range(0, len(low), BLOCK):
+            some = low[i : i + BLOCK]
+            for j in range(i if same else 0, len(high), BLOCK):
+                others = high[j : j + BLOCK]
+                cosine = units[some] @ units[others].T
+                a, b = np.nonzero(cosine >= least_cosine - error)
+                if not len(a):
+                    continue
+                near = cosine[a, b]
+                a, b = some[a], others[b]
+                linked = a < b if same else np.ones(len(a), bool)
+                close = np.flatnonzero(linked & (near <= least_cosine + error))
+                for at in range(0, len(close), PAIRS):
+                    pairs = close[at : at + PAIRS]
+                    left, right = (vectors[x[pairs]].astype(float) / lengths[x[pairs], None] for x in (a, b))
+                    linked[pairs] = np.einsum("ij,ij->i", left, right) >= least_cosine
                 a, b = a[linked], b[linked]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
-                lefts.append(a)
-                rights.append(b)
-        empty = np.zeros(0, np.int64)
-        root = _roots(len(nodes), np.concatenate([empty, *lefts]), np.concatenate([empty, *rights]))
+                apart = root[a] != root[b]
+                if apart.any():
+                    root = _roots(len(nodes), root[a[apart]], root[b[apart]])[root]
         found = links > 0
         return pa.table({"node": nodes[found], "links": links[found], "root": nodes[root[found]]})
 
@@ -182,17 +113,16 @@ def group_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding
     as one and counted with their number.
     """
     rows = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label"))
-    # A hash skips nulls, so a vector that holds one must not look like a shorter one.
-    rows = rows.withColumn("vector", F.when(F.forall("vector", lambda x: x.isNotNull()), F.col("vector")))
-    rows = materialize(rows.withColumn("node", F.xxhash64("label", "vector")))
-    distinct = rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull()).groupBy("node").agg(
+    # Null for vectors that hold a null, which a hash would skip.
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    rows = rows.withColumn("node", F.when(F.col("label").isNotNull() & (square > 0) & (square < float("inf")), F.xxhash64("label", "vector")))
+    distinct = rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"),
         F.count("*").alias("copies"), F.min("key").alias("key"),
     )
-    nodes = materialize(distinct.withColumn("turned", _turned(F.col("vector"))).where(F.col("turned").isNotNull()))
-    tiles = _tiles(nodes, least_cosine, part).join(nodes.select("node", "copies", "turned", "vector"), "node")
+    nodes = materialize(distinct)
     found = materialize(
-        tiles.groupBy("label", "size", "block", "slab", "upper", "first", "second")
+        _tiles(nodes, part).groupBy("label", "size", "first", "second")
         .applyInArrow(_compare(least_cosine), "node long, links long, root long")
     )
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

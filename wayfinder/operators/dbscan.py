@@ -1,4 +1,4 @@
-"""Density clustering (DBSCAN) as Spark joins and aggregations.
+"""Density clustering (DBSCAN) as Spark joins, aggregations and bounded blocks of points.
 
 Semantics: a point's neighbourhood is every point within Euclidean distance
 ``eps``, itself included, identical points counted separately.  A point with
@@ -8,42 +8,38 @@ ascending order of their smallest core id.  A non-core point within ``eps``
 of a core point is a border point and takes the lowest adjacent cluster
 number; every other point is noise (-1).
 
-Building the point graph would cost a number of pairs that grows with the
-square of the density, so the work is organised around a grid instead:
+A point may have a large share of all points as neighbours, so neighbours are
+never listed:
 
 1. Identical points are collapsed into one weighted point.
-2. Points fall into cells of side ``eps / sqrt(d)`` or smaller; any two
-   points of one cell are within ``eps`` of each other, so a cell's core
-   points are always connected.  Each cell keeps the bounding box of its
-   points.
-3. Candidate cell pairs come from an equi-join on the (up to three) cell
-   coordinates that best separate cells, exploded over the few offsets that
-   can hold points within ``eps``; the other coordinates and the two boxes
-   filter them.
-4. A point's neighbour count adds, per adjacent cell, the whole cell when
-   even the farthest corner of its box is within ``eps``, nothing when the
-   nearest corner is beyond it, and only otherwise tests the cell's points
-   one by one.  Only cells cut by the ``eps`` sphere cost point pairs.
-5. Two core cells are linked by the same box tests on their core points.
-6. Connected components of the core-cell graph are found by iterated
-   min-label propagation with pointer jumping; the small label table is
-   checkpointed each round so its plan does not grow.
-7. Border points test adjacent core cells the same way and take the
-   smallest component.
-
-No step groups all rows of one cell, key or cluster into a single Python
-call; the only per-row work is column arithmetic inside generated code.
+2. The space is divided into regions of about equally many points.  A point
+   goes to its own region and, for each other region within ``eps`` of it, to
+   the pair of the two.  Each pair of regions is compared in one task, which
+   holds no more than two regions.
+3. There, trees of boxes count the neighbours; only boxes on the rim of a
+   neighbourhood are compared point by point.
+4. Core points fall into cells of side ``eps / sqrt(d)``, whose points are
+   always connected.  The same pairs of regions tell which cells belong
+   together, and which cells a non-core point is near to.
+5. Connected components of the cells are found by iterated min-label
+   propagation with pointer jumping; the small label table is checkpointed
+   each round so its plan does not grow.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfinder.operators.cells import summarise
+from wayfinder.operators.near_points import Tree, count_near, join_near, list_near
 from wayfinder.session import materialize
 
 
@@ -51,220 +47,143 @@ from wayfinder.session import materialize
 class DBSCANParams:
     """``eps`` and ``min_samples`` define the clusters; the rest only tune the work.
 
-    ``refine`` divides the cell side further (cells of side eps / (refine *
-    sqrt(d))): smaller cells classify more neighbourhoods by box tests alone
-    and leave fewer point pairs to test, at the price of more cells.  Left
-    unset, it follows the data: when the densest cell of the plain grid holds
-    more than ``cell_target`` distinct points, cells shrink until it would
-    hold about that many (capped at ``max_refine``), so the pair tests around
-    a dense region grow more slowly than its population.
+    ``cell_target`` is how many distinct points a region holds, about.
     """
 
     eps: float = 0.5
     min_samples: int = 5
     max_rounds: int = 200
-    refine: int | None = None
-    cell_target: int = 4096
-    max_refine: int = 16
-
-    def refinement(self, d: int, densest: int) -> int:
-        if self.refine is not None:
-            return max(1, int(self.refine))
-        if densest <= self.cell_target:
-            return 1
-        return min(self.max_refine, math.ceil((densest / self.cell_target) ** (1.0 / d)))
+    cell_target: int = 100_000
 
 
 def _x(i: int) -> str:
     return f"x{i}"
 
 
-def _sq(e: Column) -> Column:
-    return e * e
-
-
-def _sum(terms: list[Column]) -> Column:
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def _point_box_min_sq(d: int, p: str, box: str) -> Column:
-    """Squared distance from point ``p.x*`` to the nearest corner of box ``box.lo*/hi*``."""
-    terms = []
-    for i in range(d):
-        x, lo, hi = F.col(f"{p}.{_x(i)}"), F.col(f"{box}.lo{i}"), F.col(f"{box}.hi{i}")
-        terms.append(_sq(F.greatest(F.lit(0.0), lo - x, x - hi)))
-    return _sum(terms)
-
-
-def _point_box_max_sq(d: int, p: str, box: str) -> Column:
-    terms = []
-    for i in range(d):
-        x, lo, hi = F.col(f"{p}.{_x(i)}"), F.col(f"{box}.lo{i}"), F.col(f"{box}.hi{i}")
-        terms.append(_sq(F.greatest(F.abs(x - lo), F.abs(x - hi))))
-    return _sum(terms)
+def _divisions(points: DataFrame, columns: list[str], regions: int) -> tuple[np.ndarray, np.ndarray]:
+    """How to halve the points again and again: the axis and the value of each cut.
 
+    The halves of cut i are cut by 2i + 1 and 2i + 2.  They follow a summary of all points, so
+    they hold about equally many; which points are in a half never depends on chance.
+    """
+    cells = summarise(points, columns, most=max(1024, 32 * regions))[0, 0]
+    axes, values = np.zeros(regions - 1, int), np.full(regions - 1, np.inf)
+    parts = [np.arange(len(cells.n))]
+    for cut in range(regions - 1):
+        rows = parts[cut]
+        mean, n = cells.mean[rows], cells.n[rows]
+        if len(rows) > 1:
+            axes[cut] = np.ptp(mean, axis=0).argmax()
+            along = mean[:, axes[cut]]
+            order = along.argsort()
+            middle = min(int(np.searchsorted(n[order].cumsum(), n.sum() / 2)), len(rows) - 2)
+            values[cut] = (along[order[middle]] + along[order[middle + 1]]) / 2
+            parts += [rows[along <= values[cut]], rows[along > values[cut]]]
+        else:
+            parts += [rows, rows[:0]]
+    return axes, values
+
+
+def _with_regions(points: DataFrame, columns: list[str], target: int) -> DataFrame:
+    """``points`` with the number of their ``region``."""
+    depth = max(0, math.ceil(math.log2(max(points.count(), 1) / target)))
+    if not depth:
+        return points.withColumn("region", F.lit(0))
+    axes, values = _divisions(points, columns, 1 << depth)
+
+    @F.arrow_udf("int")
+    def region(*coordinates: pa.Array) -> pa.Array:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in coordinates])
+        at = np.zeros(len(x), int)
+        for _ in range(depth):
+            at = 2 * at + 1 + (x[np.arange(len(x)), axes[at]] > values[at])
+        return pa.array(at - len(axes), pa.int32())
+
+    return points.withColumn("region", region(*columns))
+
+
+def _by_pairs_of_regions(points: DataFrame, columns: list[str], eps: float, compare: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str) -> DataFrame:
+    """``compare(one, other)`` for the points of each two regions near each other.
+
+    ``other`` is null for a region and itself.  A point is left out where it is farther than
+    ``eps`` from the whole other region.
+    """
+    boxes = points.groupBy(F.col("region").alias("other")).agg(
+        *[f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max))]
+    )
+    square = F.lit(0.0)
+    for c in columns:
+        off = F.greatest(F.lit(0.0), F.col(f"low_{c}") - F.col(c), F.col(c) - F.col(f"high_{c}"))
+        square = square + off * off
+    # There are few regions, and each is one row here.
+    near = points.join(F.broadcast(materialize(boxes)), square <= eps * eps).select(
+        F.least("region", "other").alias("first"), F.greatest("region", "other").alias("second"),
+        *[c for c in points.columns],
+    )
 
-def _box_box_min_sq(d: int, a: str, b: str) -> Column:
-    terms = []
-    for i in range(d):
-        terms.append(
-            _sq(
-                F.greatest(
-                    F.lit(0.0),
-                    F.col(f"{b}.lo{i}") - F.col(f"{a}.hi{i}"),
-                    F.col(f"{a}.lo{i}") - F.col(f"{b}.hi{i}"),
-                )
-            )
-        )
-    return _sum(terms)
-
-
-def _box_box_max_sq(d: int, a: str, b: str) -> Column:
-    terms = []
-    for i in range(d):
-        terms.append(
-            _sq(
-                F.greatest(
-                    F.abs(F.col(f"{b}.hi{i}") - F.col(f"{a}.lo{i}")),
-                    F.abs(F.col(f"{a}.hi{i}") - F.col(f"{b}.lo{i}")),
-                )
-            )
-        )
-    return _sum(terms)
+    def compared(pair: pa.Table) -> pa.Table:
+        first, second = pair.column("first")[0].as_py(), pair.column("second")[0].as_py()
+        if first == second:
+            return compare(pair, None)
+        own = pair.column("region").to_numpy() == first
+        return compare(pair.filter(pa.array(own)), pair.filter(pa.array(~own)))
 
+    # A pair is much work for few bytes, so small partitions must not be put together.
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return near.repartition(partitions, "first", "second").groupBy("first", "second").applyInArrow(compared, schema)
 
-def _point_point_sq(d: int, p: str, q: str) -> Column:
-    return _sum([_sq(F.col(f"{p}.{_x(i)}") - F.col(f"{q}.{_x(i)}")) for i in range(d)])
 
+def _neighbour_counts(points: DataFrame, columns: list[str], eps: float) -> DataFrame:
+    """Per distinct point: the number of points (weights) within eps, itself included."""
 
-def _box_struct(d: int, prefix_lo: str = "lo", prefix_hi: str = "hi") -> Column:
-    return F.struct(
-        *[F.col(f"{prefix_lo}{i}").alias(f"lo{i}") for i in range(d)],
-        *[F.col(f"{prefix_hi}{i}").alias(f"hi{i}") for i in range(d)],
-    )
+    def counted(one: pa.Table, other: pa.Table | None) -> pa.Table:
+        sides = [side for side in (one, other) if side is not None]
+        ids, counts = [s.column("pid").to_numpy() for s in sides], [np.zeros(s.num_rows, np.int64) for s in sides]
+        if all(s.num_rows for s in sides):
+            trees = [Tree(_coordinates(s, columns)) for s in sides]
+            weights = [s.column("w").to_numpy() for s in sides]
+            counts = count_near(trees[0], weights[0], trees[-1], weights[-1], eps * eps)[: len(sides)]
+        n = np.concatenate(counts)
+        return pa.table({"pid": np.concatenate(ids)[n > 0], "n": n[n > 0]})
 
+    counts = _by_pairs_of_regions(points.select("pid", "w", *columns, "region"), columns, eps, counted, "pid long, n long")
+    return counts.groupBy("pid").agg(F.sum("n").alias("neighbours"))
 
-def _box_aggs(d: int, cond: Column | None = None) -> list[Column]:
-    def v(i):
-        x = F.col(_x(i))
-        return x if cond is None else F.when(cond, x)
 
-    return [F.min(v(i)).alias(f"lo{i}") for i in range(d)] + [
-        F.max(v(i)).alias(f"hi{i}") for i in range(d)
-    ]
+def _coordinates(rows: pa.Table, columns: list[str]) -> np.ndarray:
+    return np.column_stack([rows.column(c).to_numpy() for c in columns])
 
 
-class _Grid:
-    """Weighted distinct points, their cells and the adjacent cell pairs."""
+def _links(points: DataFrame, columns: list[str], eps: float) -> DataFrame:
+    """What belongs together, as ``a`` and ``b``: core cells (``core``), or a non-core point and a cell.
 
-    def __init__(self, points: DataFrame, columns: list[str], params: DBSCANParams,
-                 id_col: str):
-        self.d = d = len(columns)
-        self.eps = params.eps
-        self.eps_sq = params.eps * params.eps
-        renamed = points.select(
-            F.col(id_col).alias("user_id"),
-            *[F.col(c).cast("double").alias(_x(i)) for i, c in enumerate(columns)],
-        )
-        distinct = materialize(
-            renamed.groupBy(*[_x(i) for i in range(d)]).agg(
-                F.count(F.lit(1)).alias("w"), F.min("user_id").alias("pid")
-            )
-        )
+    ``points`` have the ``vid`` of their cell if they are core points, else null.
+    """
 
-        def cell_of(side: float):
-            return F.struct(
-                *[F.floor(F.col(_x(i)) / F.lit(side)).cast("long").alias(f"c{i}")
-                  for i in range(d)]
-            )
-
-        plain = params.eps / math.sqrt(d)
-        densest = 0
-        if params.refine is None:
-            densest = (
-                distinct.groupBy(cell_of(plain).alias("cell")).count().agg(F.max("count")).first()[0]
-                or 0
-            )
-        side = plain / params.refinement(d, densest)
-        # Cells more than ``reach`` apart in any coordinate hold no pair within eps.
-        reach = int(math.floor(params.eps / side)) + 1
-        self.points = renamed
-        self.distinct = materialize(distinct.withColumn("cell", cell_of(side)))
-        cells = self.distinct.groupBy("cell").agg(F.sum("w").alias("weight"), *_box_aggs(d))
-        cells = materialize(cells.select("cell", "weight", _box_struct(d).alias("box")))
-        # Candidate pairs are blocked on the (up to three) cell coordinates
-        # with the most distinct values: the better they separate cells, the
-        # fewer candidates share a join key.
-        spread_of = cells.agg(
-            *[F.count_distinct(F.col(f"cell.c{i}")).alias(f"c{i}") for i in range(d)]
-        ).first()
-        dims = sorted(range(d), key=lambda i: (-spread_of[f"c{i}"], i))[: min(d, 3)]
-        rest = [i for i in range(d) if i not in dims]
-        offsets = [list(o) for o in product(range(-reach, reach + 1), repeat=len(dims))]
-        offset_array = F.array(
-            *[F.struct(*[F.lit(v).alias(f"o{t}") for t, v in enumerate(o)]) for o in offsets]
-        )
-        a = cells.select(
-            F.col("cell").alias("a_cell"),
-            F.col("box").alias("a_box"),
-            F.explode(offset_array).alias("o"),
-        ).select(
-            "a_cell",
-            "a_box",
-            *[(F.col(f"a_cell.c{i}") + F.col(f"o.o{t}")).alias(f"k{t}")
-              for t, i in enumerate(dims)],
-        )
-        b = cells.select(
-            F.col("cell").alias("b_cell"),
-            F.col("box").alias("b_box"),
-            F.col("weight").alias("b_weight"),
-            *[F.col(f"cell.c{i}").alias(f"k{t}") for t, i in enumerate(dims)],
-        )
-        cond = _box_box_min_sq(d, "a_box", "b_box") <= F.lit(self.eps_sq)
-        for i in rest:
-            cond = cond & (F.abs(F.col(f"a_cell.c{i}") - F.col(f"b_cell.c{i}")) <= reach)
-        # Both sides grow with the data: a shuffled hash join, never a broadcast
-        # (the exploded side's size is not visible to the planner's estimate).
-        self.adjacent = materialize(
-            a.join(b.hint("shuffle_hash"), [f"k{t}" for t in range(len(dims))]).where(cond).select(
-                "a_cell", "b_cell", "b_box", "b_weight"
-            )
-        )
-
-
-def _neighbour_counts(grid: _Grid) -> DataFrame:
-    """Per distinct point: the number of points (weights) within eps, itself included."""
-    d, eps_sq = grid.d, F.lit(grid.eps_sq)
-    p = grid.distinct.select(
-        "pid", "w", "cell", F.struct(*[F.col(_x(i)) for i in range(d)]).alias("p")
-    )
-    rows = p.join(grid.adjacent, p["cell"] == grid.adjacent["a_cell"]).select(
-        "pid", "p", "b_cell", "b_box", "b_weight"
-    )
-    rows = rows.withColumn(
-        "kind",
-        F.when(_point_box_max_sq(d, "p", "b_box") <= eps_sq, F.lit(2))
-        .when(_point_box_min_sq(d, "p", "b_box") <= eps_sq, F.lit(1))
-        .otherwise(F.lit(0)),
-    )
-    rows = materialize(rows.where(F.col("kind") > 0))
-    whole = rows.where(F.col("kind") == 2).groupBy("pid").agg(F.sum("b_weight").alias("n"))
-    q = grid.distinct.select(
-        F.col("cell").alias("q_cell"),
-        F.col("w").alias("q_w"),
-        F.struct(*[F.col(_x(i)) for i in range(d)]).alias("q"),
-    )
-    partial = (
-        rows.where(F.col("kind") == 1)
-        .join(q, F.col("b_cell") == F.col("q_cell"))
-        .where(_point_point_sq(d, "p", "q") <= eps_sq)
-        .groupBy("pid")
-        .agg(F.sum("q_w").alias("n"))
-    )
-    return whole.unionByName(partial).groupBy("pid").agg(F.sum("n").alias("neighbours"))
+    def linked(one: pa.Table, other: pa.Table | None) -> pa.Table:
+        sides = []
+        for side in (one, one if other is None else other):
+            core = pc.is_valid(side.column("vid"))
+            sides.append((side.filter(core), side.filter(pc.invert(core))))
+        (core, rest), (other_core, other_rest) = sides
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), True)]
+        trees = [Tree(_coordinates(t, columns)) if t.num_rows else None for t in (core, other_core)]
+        if all(trees):
+            cells, group = np.unique(np.concatenate([t.column("vid").to_numpy() for t in (core, other_core)]), return_inverse=True)
+            root = join_near(trees[0], group[: core.num_rows], trees[1], group[core.num_rows :], np.arange(len(cells)), eps * eps)
+            joined = root != np.arange(len(cells))
+            found.append((cells[joined], cells[root[joined]], True))
+        for points, cores, tree in ((rest, other_core, trees[1]), (other_rest, core, trees[0])):
+            if points.num_rows and tree:
+                i, j = list_near(Tree(_coordinates(points, columns)), tree, eps * eps)
+                pairs = np.column_stack([points.column("pid").to_numpy()[i], cores.column("vid").to_numpy()[j]])
+                found.append((*np.unique(pairs, axis=0).T, False))
+        return pa.table({
+            "a": np.concatenate([a for a, _, _ in found]), "b": np.concatenate([b for _, b, _ in found]),
+            "core": np.concatenate([np.full(len(a), core) for a, _, core in found]),
+        })
+
+    return _by_pairs_of_regions(points.select("pid", "vid", *columns, "region"), columns, eps, linked, "a long, b long, core boolean")
 
 
 def _components(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
@@ -314,121 +233,44 @@ def dbscan(
     id_col: str = "user_id",
 ) -> DBSCANResult:
     """Cluster ``points`` by density on ``columns``."""
-    grid = _Grid(points, columns, params, id_col)
-    d, eps_sq = grid.d, F.lit(grid.eps_sq)
-
-    counts = _neighbour_counts(grid)
-    flagged = materialize(
-        grid.distinct.join(counts, "pid").withColumn(
-            "is_core", F.col("neighbours") >= params.min_samples
-        )
-    )
-    core = flagged.where("is_core")
-
-    # Core cells: their smallest core id (the vertex id) and core bounding box.
-    core_cells = materialize(
-        core.groupBy("cell").agg(F.min("pid").alias("vid"), *_box_aggs(d)).select(
-            "cell", "vid", _box_struct(d).alias("core_box")
-        )
-    )
-    pairs = (
-        grid.adjacent.join(core_cells.select(F.col("cell").alias("a_cell"),
-                                             F.col("vid").alias("a_vid"),
-                                             F.col("core_box").alias("a_core")), "a_cell")
-        .join(core_cells.select(F.col("cell").alias("b_cell"), F.col("vid").alias("b_vid"),
-                                F.col("core_box").alias("b_core")), "b_cell")
-        .where(F.col("a_vid") < F.col("b_vid"))
+    keys = [_x(i) for i in range(len(columns))]
+    points = points.select(
+        F.col(id_col).alias("user_id"), *[F.col(c).cast("double").alias(k) for c, k in zip(columns, keys)]
     )
-    pairs = pairs.withColumn(
-        "kind",
-        F.when(_box_box_max_sq(d, "a_core", "b_core") <= eps_sq, F.lit(2))
-        .when(_box_box_min_sq(d, "a_core", "b_core") <= eps_sq, F.lit(1))
-        .otherwise(F.lit(0)),
+    distinct = materialize(
+        points.na.drop(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("w"), F.min("user_id").cast("long").alias("pid"))
     )
-    pairs = materialize(pairs.where(F.col("kind") > 0))
-    sure = pairs.where(F.col("kind") == 2).select(F.col("a_vid").alias("src"),
-                                                   F.col("b_vid").alias("dst"))
-    core_pts = core.select("cell", F.struct(*[F.col(_x(i)) for i in range(d)]).alias("p"))
-    open_pairs = pairs.where(F.col("kind") == 1).select("a_cell", "b_cell", "a_vid", "b_vid",
-                                                         "b_core")
-    tests = open_pairs.join(core_pts.withColumnRenamed("cell", "a_cell"), "a_cell").withColumn(
-        "kind",
-        F.when(_point_box_max_sq(d, "p", "b_core") <= eps_sq, F.lit(2))
-        .when(_point_box_min_sq(d, "p", "b_core") <= eps_sq, F.lit(1))
-        .otherwise(F.lit(0)),
-    )
-    tests = materialize(tests.where(F.col("kind") > 0))
-    by_box = tests.where(F.col("kind") == 2).select(F.col("a_vid").alias("src"),
-                                                     F.col("b_vid").alias("dst"))
-    q_pts = core.select(F.col("cell").alias("b_cell"),
-                        F.struct(*[F.col(_x(i)) for i in range(d)]).alias("q"))
-    by_points = (
-        tests.where(F.col("kind") == 1)
-        .join(q_pts, "b_cell")
-        .where(_point_point_sq(d, "p", "q") <= eps_sq)
-        .select(F.col("a_vid").alias("src"), F.col("b_vid").alias("dst"))
-    )
-    links = sure.unionByName(by_box).unionByName(by_points).distinct()
-    edges = materialize(
-        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    )
-    vertices = materialize(core_cells.select(F.col("vid").alias("v")))
-    comps = _components(vertices, edges, params.max_rounds)
-    cell_comp = materialize(
-        core_cells.join(comps, core_cells["vid"] == comps["v"]).select(
-            "cell", F.col("label").alias("comp"), "core_box"
+    distinct = materialize(_with_regions(distinct, keys, params.cell_target))
+    counts = _neighbour_counts(distinct, keys, params.eps)
+    side = params.eps / math.sqrt(len(keys))
+    flagged = materialize(
+        distinct.join(counts, "pid").withColumn(
+            "cell",
+            F.when(F.col("neighbours") >= params.min_samples, F.struct(*[F.floor(F.col(k) / F.lit(side)).alias(k) for k in keys])),
         )
     )
 
-    # Border points: non-core points within eps of a core point.
-    non_core = flagged.where(~F.col("is_core")).select(
-        "pid", "cell", F.struct(*[F.col(_x(i)) for i in range(d)]).alias("p")
-    )
-    near_cells = non_core.join(grid.adjacent, non_core["cell"] == grid.adjacent["a_cell"]).join(
-        cell_comp.withColumnRenamed("cell", "b_cell"), "b_cell"
+    # A core cell is named by its smallest core id.
+    cells = materialize(flagged.where("cell is not null").groupBy("cell").agg(F.min("pid").alias("vid")))
+    flagged = materialize(flagged.join(cells, "cell", "left").drop("cell"))
+    links = materialize(_links(flagged, keys, params.eps))
+    joined = links.where("core").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+    edges = materialize(joined.unionByName(joined.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    components = _components(cells.select(F.col("vid").alias("v")), edges, params.max_rounds).select(
+        F.col("v").alias("vid"), F.col("label").alias("comp")
     )
-    near_cells = near_cells.withColumn(
-        "kind",
-        F.when(_point_box_max_sq(d, "p", "core_box") <= eps_sq, F.lit(2))
-        .when(_point_box_min_sq(d, "p", "core_box") <= eps_sq, F.lit(1))
-        .otherwise(F.lit(0)),
-    )
-    near_cells = materialize(near_cells.where(F.col("kind") > 0).select("pid", "p", "b_cell",
-                                                                         "comp", "kind"))
-    border_whole = near_cells.where(F.col("kind") == 2).select("pid", "comp")
-    border_points = (
-        near_cells.where(F.col("kind") == 1)
-        .join(q_pts, "b_cell")
-        .where(_point_point_sq(d, "p", "q") <= eps_sq)
-        .select("pid", "comp")
-    )
-    border = border_whole.unionByName(border_points).groupBy("pid").agg(
-        F.min("comp").alias("comp")
-    )
-    core_comp = core.join(cell_comp.select("cell", "comp"), "cell").select("pid", "comp")
 
+    # Border points: non-core points within eps of a core point.
+    border = links.where("not core").select(F.col("a").alias("pid"), F.col("b").alias("vid")).join(components, "vid")
+    border = border.groupBy("pid").agg(F.min("comp").alias("border"))
     # Number clusters by their smallest core id (one row per cluster).
-    numbering = (
-        cell_comp.select("comp").distinct()
-        .withColumn("cluster_id", (F.row_number().over(Window.orderBy("comp")) - 1).cast("int"))
-    )
-    distinct_labels = (
-        core_comp.unionByName(border)
-        .join(numbering, "comp")
-        .select("pid", "cluster_id")
-    )
-    labelled_distinct = grid.distinct.join(distinct_labels, "pid", "left").select(
-        *[_x(i) for i in range(d)],
-        F.coalesce(F.col("cluster_id"), F.lit(-1)).cast("int").alias("cluster_id"),
+    numbering = components.select("comp").distinct().withColumn(
+        "cluster_id", (F.row_number().over(Window.orderBy("comp")) - 1).cast("int")
     )
-    keys = [_x(i) for i in range(d)]
-    labels = grid.points.join(labelled_distinct, keys).select("user_id", "cluster_id")
-
-    core_rows = (
-        core.select(*keys, "neighbours", "cell")
-        .join(cell_comp.select("cell", "comp"), "cell")
-        .join(grid.points, keys)
-        .select("user_id", F.col("comp").cast("long").alias("component"),
-                F.col("neighbours").cast("long").alias("neighbours"))
+    found = flagged.join(components, "vid", "left").join(border, "pid", "left")
+    found = found.select(*keys, "neighbours", F.col("comp").alias("component"), F.coalesce("comp", "border").alias("comp"))
+    found = materialize(points.join(found.join(numbering, "comp", "left"), keys))
+    return DBSCANResult(
+        labels=found.select("user_id", F.coalesce("cluster_id", F.lit(-1)).cast("int").alias("cluster_id")),
+        core=found.where("component is not null").select("user_id", "component", "neighbours"),
     )
-    return DBSCANResult(labels=labels, core=core_rows)

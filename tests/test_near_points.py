@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from wayfinder.operators.dbscan import DBSCANParams, dbscan
+from wayfinder.operators.dbscan import DBSCANParams, _by_pairs_of_regions, dbscan
 from wayfinder.operators.near_points import Tree, count_near, join_near, least_joined, list_near
 
 
@@ -33,3 +33,10 @@ def test_neighbours_in_other_regions_count(spark, dims):
     counts = (((x[:, None] - x[None]) ** 2).sum(axis=2) <= 0.25).sum(axis=1)
     found = dbscan(points, names, DBSCANParams(0.5, 5, cell_target=40)).core.collect()
     assert {r["user_id"]: r["neighbours"] for r in found} == {i: n for i, n in enumerate(counts) if n >= 5}
+
+
+def test_pairs_of_regions_spread_over_as_many_partitions(spark):
+    points = spark.range(120).selectExpr("id AS pid", "id % 12 / 100.0D AS x", "int(id % 12) AS region")
+    compared = _by_pairs_of_regions(points, ["x"], 0.5, lambda one, other: one.select(["pid"]), "pid long")
+    # All 12 regions are near each other and themselves; the session asks for 8 partitions.
+    assert compared.rdd.getNumPartitions() == 78

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
 
+from wayfinder.functions.timestamps import local_timestamp
+from wayfinder.operators.features import filled_features_by_month, filled_features_of_raw
 from wayfinder.operators.perk_evidence import compare_perks
 from wayfinder.operators.reports import PERKS, perk_metric_ci
 from wayfinder.plans.campaigns import segment_history
@@ -69,3 +73,20 @@ def test_history_places_all_months_by_one_fit(spark, small_dir, scratch):
         for user, row in of[month].items():
             earlier = of[before].get(user)
             assert row["previous_cluster_id"] == (earlier and earlier["cluster_id"])
+
+
+def test_features_by_month_equal_those_of_the_sessions_until_then(spark, odd_dir):
+    raw = read_raw_tables(spark, odd_dir)
+    found = {}
+    for row in filled_features_by_month(raw).collect():
+        month, user, *features = row
+        found.setdefault(month, {})[user] = features
+    assert len(found) > 2
+    for month in (min(found), sorted(found)[len(found) // 2], max(found)):
+        until = date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        known = replace(raw, sessions=raw.sessions.where(local_timestamp("session_start") < str(until)))
+        expected = {user: features for user, *features in filled_features_of_raw(known).collect()}
+        assert found[month].keys() == expected.keys()
+        for user, features in expected.items():
+            # Which of an account's copies gives the household and airport is left open.
+            assert found[month][user][4:] == pytest.approx(features[4:])

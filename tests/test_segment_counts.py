@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from wayfinder.operators import cell_silhouette
 from wayfinder.operators.cell_silhouette import silhouettes
+from wayfinder.operators.cells import Cells
 from wayfinder.operators.segment_counts import fit_each
 from wayfinder.plans import segment_jobs
 
@@ -84,3 +86,14 @@ def test_comparison_of_accounts(spark, medium_dir, scratch):
         assert row["inertia"] <= 1.05 * lowest_inertia(x, row["k"])
         assert row["silhouette"] == pytest.approx(exact_silhouette(x, own), abs=0.002)
         assert (row["n_points"], row["smallest_cluster"]) == (len(x), np.bincount(own).min())
+
+
+def test_scores_leave_out_far_clusters(monkeypatch):
+    random = np.random.default_rng(4)
+    labels = np.repeat(np.arange(6), 50)
+    x = random.normal(size=(300, 2)) + 20.0 * labels[:, None]
+    measured, distances = [], cell_silhouette.mean_distances
+    monkeypatch.setattr(cell_silhouette, "mean_distances", lambda x, cells: measured.append(len(x)) or distances(x, cells))
+    scores = cell_silhouette._scores(x, labels, {c: Cells.of_points(x[labels == c]) for c in range(6)})
+    assert scores.mean() == pytest.approx(exact_silhouette(x, labels))
+    assert sum(measured) <= 3 * len(x)

@@ -14,7 +14,8 @@ from wayfinder.operators.features import filled_features_by_month, filled_featur
 from wayfinder.operators.perk_evidence import compare_perks
 from wayfinder.operators.reports import PERKS, perk_metric_ci
 from wayfinder.plans.campaigns import segment_history
-from wayfinder.sources.tables import read_raw_tables
+from wayfinder.schemas import RAW_TABLES
+from wayfinder.sources.tables import RawTables, read_raw_tables
 
 METRICS = [m for m, _ in PERKS]
 
@@ -75,18 +76,41 @@ def test_history_places_all_months_by_one_fit(spark, small_dir, scratch):
             assert row["previous_cluster_id"] == (earlier and earlier["cluster_id"])
 
 
-def test_features_by_month_equal_those_of_the_sessions_until_then(spark, odd_dir):
-    raw = read_raw_tables(spark, odd_dir)
+def test_features_by_month_equal_those_of_the_sessions_until_then(spark):
+    random = np.random.default_rng(5)
+
+    def table(name, rows):
+        columns = RAW_TABLES[name]
+        full = [tuple(row.get(c) for c, _ in columns) for row in rows]
+        return spark.createDataFrame(full, ", ".join(f"{c} {kind}" for c, kind in columns))
+
+    sessions = [
+        {
+            "session_id": str(i), "user_id": int(random.integers(1, 30)) if i % 20 else None,
+            "trip_id": f"t{random.integers(40)}" if i % 3 else None,
+            "session_start": f"2023-{random.choice([1, 2, 5, 12]):02}-{random.integers(1, 29):02} 10:00:00",
+            "flight_discount": [True, False, None][i % 3], "flight_booked": i % 7 == 0, "hotel_booked": i % 11 == 0,
+            "page_clicks": int(random.integers(50)) if i % 5 else None, "cancellation": i % 13 == 0,
+        }
+        for i in range(120)
+    ]
+    flights = [{"trip_id": f"t{i % 30}", "seats": i % 4, "checked_bags": i % 3 or None, "base_fare_usd": 1.5 * i} for i in range(45)]
+    hotels = [
+        {"trip_id": f"t{i}", "check_in_time": "2023-06-01 12:00:00", "check_out_time": f"2023-06-{1 + i % 9:02} 10:00:00", "hotel_per_room_usd": 9.0 * i}
+        for i in range(20, 50)
+    ]
+    raw = RawTables(
+        table("app_users", [{"user_id": i} for i in range(1, 25)]), table("web_sessions", sessions),
+        table("flight_bookings", flights), table("hotel_stays", hotels),
+    )
     found = {}
-    for row in filled_features_by_month(raw).collect():
-        month, user, *features = row
+    for month, user, *features in filled_features_by_month(raw).collect():
         found.setdefault(month, {})[user] = features
-    assert len(found) > 2
-    for month in (min(found), sorted(found)[len(found) // 2], max(found)):
+    assert [m.month for m in sorted(found)] == [1, 2, 5, 12]
+    for month in found:
         until = date(month.year + month.month // 12, month.month % 12 + 1, 1)
         known = replace(raw, sessions=raw.sessions.where(local_timestamp("session_start") < str(until)))
         expected = {user: features for user, *features in filled_features_of_raw(known).collect()}
         assert found[month].keys() == expected.keys()
         for user, features in expected.items():
-            # Which of an account's copies gives the household and airport is left open.
-            assert found[month][user][4:] == pytest.approx(features[4:])
+            assert found[month][user] == pytest.approx(features)
